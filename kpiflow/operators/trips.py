@@ -106,10 +106,19 @@ def _finish_avg_wait(a: DataFrame) -> DataFrame:
         "Borough", "avg_wait_minutes", F.col("wait_trips").alias("trip_count"))
 
 
+def _pay_vs_fare_columns(a: DataFrame) -> DataFrame:
+    return a.select("trip_date", "total_driver_pay", "total_passenger_fare",
+                    F.col("trips").alias("trip_count"), driver_share().alias("driver_share_pct"))
+
+
 def _finish_pay_vs_fare(a: DataFrame) -> DataFrame:
-    return (a.select("trip_date", "total_driver_pay", "total_passenger_fare",
-                     F.col("trips").alias("trip_count"), driver_share().alias("driver_share_pct"))
-            .orderBy(F.asc_nulls_first("trip_date")))
+    return _pay_vs_fare_columns(a).orderBy(F.asc_nulls_first("trip_date"))
+
+
+def daily_pay_vs_fare_rows(enriched: DataFrame) -> DataFrame:
+    """Daily pay-versus-fare rows without the final sort, for partitioned writes."""
+    return _pay_vs_fare_columns(with_measures(enriched).groupBy("trip_date").agg(
+        *_aggs(["total_driver_pay", "total_passenger_fare", "trips"])))
 
 
 def _finish_avg_speed(a: DataFrame) -> DataFrame:

@@ -200,3 +200,42 @@ def valid_feed_trips(spark: SparkSession, base: str) -> DataFrame:
     """Parsed feed lines passing the trip validity checks."""
     p = feed_ops.parse_feed(tables.trip_feed(spark, base)).filter(F.col("parse_ok"))
     return quality.filter_valid_rows(p).select(*[c for c in p.columns if c not in ("parse_ok", "bad_value")])
+
+
+# Graph and model.
+
+def zone_flow_rank(spark: SparkSession, base: str) -> DataFrame:
+    from kpiflow.operators.graph import zone_flow_rank as rank
+    return rank(_valid(spark, base))
+
+
+def fare_estimate_model(spark: SparkSession, base: str) -> DataFrame:
+    from kpiflow.operators.model import fare_estimate
+    return fare_estimate(_valid(spark, base))
+
+
+# Transforms by SQL and by name.
+
+# Valid trips and fare revenue per pickup borough and company, written as user SQL over
+# the main table and the zone lookup.
+BOROUGH_LICENSE_SQL = """
+SELECT z.Borough, t.hvfhs_license_num, COUNT(*) AS trips, SUM(t.base_passenger_fare) AS fare_revenue
+FROM raw_data t LEFT JOIN zones z ON t.PULocationID = z.LocationID
+WHERE t.trip_miles > 0 AND t.trip_time > 0 AND t.base_passenger_fare >= 0
+GROUP BY z.Borough, t.hvfhs_license_num
+"""
+
+
+def sql_transform_job(spark: SparkSession, base: str) -> DataFrame:
+    from kpiflow.plans.pipeline import transform_sql
+    return transform_sql(spark, tables.trips(spark, base), BOROUGH_LICENSE_SQL,
+                         {"zones": tables.zones(spark, base)})
+
+
+def named_transform_dispatch(spark: SparkSession, base: str) -> DataFrame:
+    from kpiflow.plans.pipeline import JobContext, apply_named_transform
+    return apply_named_transform("revenue_yoy_growth", JobContext(tables.monthly_revenue(spark, base))).main
+
+
+def scan_trips_parquet(spark: SparkSession, base: str) -> DataFrame:
+    return tables.trips(spark, base)

@@ -67,6 +67,42 @@ class KpiJobReport:
     tables: dict[str, DataFrame] = field(default_factory=dict)
 
 
+def quarantine_trips(trips: DataFrame, dlq_path: str | None, run_id: str | None = None,
+                     strict: bool = False, alert_threshold_pct: float = 1.0) -> tuple[dict, bool]:
+    """Reports the reject rate over all input rows and stores the rejects unchanged.
+
+    One aggregate decides the numbers and whether anything is to be written; the
+    rejects are then written in a second pass only when there are any, so an
+    empty run creates no folder. ``strict`` also quarantines rows with a NULL
+    checked value and counts them as rejected.
+    """
+    q = reject_rate(trips, alert_threshold_pct, strict=strict).first().asDict()
+    if q["alert"]:
+        log.warning("reject rate %.4f%% is above %.2f%% (%d of %d rows)", q["reject_rate_pct"],
+                    alert_threshold_pct, q["rejected_rows"], q["total_rows"])
+    rejects = filter_not_valid_rows(trips) if strict else filter_rejected_rows(trips)
+    written = write_dead_letter(rejects, dlq_path, run_id, has_rows=q["rejected_rows"] > 0)
+    return q, written
+
+
+def write_kpi_tables(trips: DataFrame, zones: DataFrame | None, base_path: str | None,
+                     broadcast: bool | None = None, fail_after_outputs: int | None = None
+                     ) -> tuple[dict[str, DataFrame], list[str]]:
+    """Computes the shared KPI aggregate once and writes the five tables, one file each.
+
+    Returns the tables (read from the materialized aggregate) and the names written.
+    """
+    agg = materialize(trip_kpi_plan(trips, zones, broadcast))
+    tables = kpi_tables_from_aggregate(agg)
+    written: list[str] = []
+    if base_path:
+        for i, name in enumerate(KPI_NAMES):
+            if fail_after_outputs is not None and i >= fail_after_outputs:
+                raise RuntimeError(f"run stopped after {i} KPI tables")
+            written += write_outputs({name: tables[name]}, base_path, max_files=1)
+    return tables, written
+
+
 def run_trip_kpi_job(trips: DataFrame, zones: DataFrame | None, *, dlq_path: str | None = None,
                      kpi_base_path: str | None = None, sink: SinkSpec | None = None,
                      run_id: str | None = None, alert_threshold_pct: float = 1.0,
@@ -85,21 +121,8 @@ def run_trip_kpi_job(trips: DataFrame, zones: DataFrame | None, *, dlq_path: str
     if sink is not None:
         guard_overwrite(sink.path, source_paths, sink.mode)
 
-    q = reject_rate(trips, alert_threshold_pct, strict=strict_quarantine).first().asDict()
-    if q["alert"]:
-        log.warning("reject rate %.4f%% is above %.2f%% (%d of %d rows)", q["reject_rate_pct"],
-                    alert_threshold_pct, q["rejected_rows"], q["total_rows"])
-    rejects = filter_not_valid_rows(trips) if strict_quarantine else filter_rejected_rows(trips)
-    dl = write_dead_letter(rejects, dlq_path, run_id, has_rows=q["rejected_rows"] > 0)
-
-    agg = materialize(trip_kpi_plan(trips, zones, broadcast))
-    tables = kpi_tables_from_aggregate(agg)
-    written: list[str] = []
-    if kpi_base_path:
-        for i, name in enumerate(KPI_NAMES):
-            if fail_after_outputs is not None and i >= fail_after_outputs:
-                raise RuntimeError(f"run stopped after {i} KPI tables")
-            written += write_outputs({name: tables[name]}, kpi_base_path, max_files=1)
+    q, dl = quarantine_trips(trips, dlq_path, run_id, strict_quarantine, alert_threshold_pct)
+    tables, written = write_kpi_tables(trips, zones, kpi_base_path, broadcast, fail_after_outputs)
     main = tables[MAIN_KPI]
     if sink is not None:
         write_table(main, sink, source_paths)

@@ -29,7 +29,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiflow.operators.growth import revenue_yoy_growth
-from kpiflow.plans.kpi_job import KpiJobReport, run_trip_kpi_job
+from kpiflow.plans.kpi_job import KpiJobReport, run_trip_kpi_job, trip_kpi_tables
 from kpiflow.sinks.writers import SinkError, SinkSpec, guard_overwrite, write_table
 from kpiflow.sources.readers import SourceError, SourceSpec, scan_named_sources
 
@@ -48,8 +48,8 @@ class JobContext:
     """What a named transform sees: the main table, the extras and the job's side paths."""
 
     main: DataFrame
-    extras: dict[str, DataFrame]
-    job: JobDescription
+    extras: dict[str, DataFrame] = field(default_factory=dict)
+    job: JobDescription | None = None
 
 
 @dataclass
@@ -63,6 +63,9 @@ class TransformOutcome:
 
 def _trip_kpi_transform(ctx: JobContext) -> TransformOutcome:
     job = ctx.job
+    if job is None:
+        tables = trip_kpi_tables(ctx.main, ctx.extras.get("dimension"))
+        return TransformOutcome(main=tables["total_trips_by_zone"])
     rep = run_trip_kpi_job(ctx.main, ctx.extras.get("dimension"), dlq_path=job.dlq_path,
                            kpi_base_path=job.kpi_base_path, sink=job.sink, run_id=job.run_id,
                            source_paths=job.source_paths())
@@ -70,9 +73,10 @@ def _trip_kpi_transform(ctx: JobContext) -> TransformOutcome:
 
 
 def _revenue_yoy_transform(ctx: JobContext) -> TransformOutcome:
-    if ctx.job.dlq_path:
+    if ctx.job is not None and ctx.job.dlq_path:
         log.warning("dlqPath is ignored by the revenue_yoy_growth transform")
-    return TransformOutcome(main=revenue_yoy_growth(ctx.main, alignment=ctx.job.alignment))
+    alignment = ctx.job.alignment if ctx.job is not None else "positional"
+    return TransformOutcome(main=revenue_yoy_growth(ctx.main, alignment=alignment))
 
 
 # Registered whole-table transforms, by the name a job description uses.
