@@ -29,22 +29,29 @@ _TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in FIELD_NAM
 _CSV_DDL = ", ".join(f"`{n}` STRING" for n in FIELD_NAMES)
 # A UTC time: date, blank or T, time, optional fraction (microseconds kept), optional Z.
 _TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)\d*Z?$"
-# A double-quoted CSV field, with "" as an escaped quote inside it.
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# The seconds of an accepted time, with at most six fraction digits.
+_SECONDS_PATTERN = r"^.{17}(\d{2}(?:\.\d{1,6})?)"
+# A double-quoted CSV field, with "" as an escaped quote inside it. Written as an
+# unrolled loop (no alternation under a repetition) so long fields cannot exhaust the regex stack.
+_QUOTED_FIELD = r'"[^"]*(?:""[^"]*)*"'
 
 REASON_MALFORMED = "malformed"
 REASON_BAD_VALUE = "bad_value"
 
 
 def parse_utc_time(text: Column) -> Column:
-    """UTC timestamp from the accepted layouts; NULL for anything else (never raises)."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _TIME_PATTERN, i)
+    """UTC timestamp from the accepted layouts; NULL for anything else (never raises).
 
+    One regular expression validates the layout; the parts are then fixed-position
+    substrings, and only the seconds with their fraction need a second match.
+    """
     ok = text.rlike(_TIME_PATTERN)
-    ts = F.try_make_timestamp(part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
-                              part(4).try_cast("int"), part(5).try_cast("int"),
-                              part(6).try_cast("decimal(8,6)"), F.lit("UTC"))
+
+    def part(pos: int, n: int) -> Column:
+        return F.substring(text, pos, n).try_cast("int")
+
+    secs = F.regexp_extract(text, _SECONDS_PATTERN, 1).try_cast("decimal(8,6)")
+    ts = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), secs, F.lit("UTC"))
     return F.when(ok, ts)
 
 
@@ -66,41 +73,51 @@ def _convert(text: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"no conversion for {dtype}")
 
 
-def _text_fields(fmt: Column, line: Column) -> tuple[Column, Column]:
-    """(struct of raw text fields, parse_ok) for one line of either format."""
-    j = F.from_json(line, _TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    trimmed = F.trim(line)
-    json_ok = (j[_CORRUPT].isNull() & trimmed.startswith("{") & trimmed.endswith("}"))
-    c = F.from_csv(line, _CSV_DDL, {"escape": '"', "quote": '"', "mode": "PERMISSIVE"})
-    n_fields = F.size(F.split(F.regexp_replace(line, _QUOTED_FIELD, ""), ",", -1))
-    csv_ok = n_fields == len(FIELD_NAMES)
-    is_json, is_csv = fmt == F.lit("json"), fmt == F.lit("csv")
-    ok = F.coalesce((is_json & json_ok) | (is_csv & csv_ok), F.lit(False))
-    raw = F.struct(*[
-        F.when(is_json, j[n]).when(is_csv, F.when(c[n] != F.lit(""), c[n])).alias(n) for n in FIELD_NAMES])
-    return raw, ok
-
-
 def parse_feed(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
     """One row per feed line: ``line_id``, ``parse_ok``, the 13 typed fields and ``bad_value``.
 
     ``bad_value`` is true when a parsed line has a present, non-empty value that
     does not convert to its type. With ``keep_raw`` the input columns stay too.
+
+    The work is split into successive projections so that each parser runs once
+    per line (only the parser of the line's format), each field is converted
+    once, and the checks read the converted columns instead of converting again.
+    The result leaves through a generator, so filters on parsed fields (such as
+    the quarantine's) run after the parse rather than duplicating it.
     """
-    raw, ok = _text_fields(F.col("fmt"), F.col("line"))
-    staged = feed.withColumns({"_raw": raw, "parse_ok": ok})
-    typed = {}
+    fmt, line = F.col("fmt"), F.col("line")
+    is_json, is_csv = fmt == F.lit("json"), fmt == F.lit("csv")
+    keep = list(feed.columns) if keep_raw else ["line_id"]
+    parsed = feed.select(
+        *feed.columns,
+        F.when(is_json, F.from_json(line, _TEXT_SCHEMA,
+                                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})).alias("_j"),
+        F.when(is_csv, F.from_csv(line, _CSV_DDL, {"escape": '"', "quote": '"', "mode": "PERMISSIVE"})).alias("_c"),
+        F.when(is_csv, F.size(F.split(F.regexp_replace(line, _QUOTED_FIELD, ""), ",", -1))).alias("_n"),
+        F.when(is_json, F.trim(line)).alias("_t"),
+    )
+    json_ok = (F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
+               & F.col("_t").startswith("{") & F.col("_t").endswith("}"))
+    csv_ok = F.col("_n") == len(FIELD_NAMES)
+    ok = F.coalesce((is_json & json_ok) | (is_csv & csv_ok), F.lit(False))
+    texts = parsed.select(
+        *feed.columns, ok.alias("parse_ok"),
+        *[F.coalesce(F.col(f"_j.{n}"), F.when(F.col(f"_c.{n}") != F.lit(""), F.col(f"_c.{n}"))).alias(f"_t_{n}")
+          for n in FIELD_NAMES])
+    typed = texts.select(
+        *feed.columns, "parse_ok", *[f"_t_{n}" for n in FIELD_NAMES],
+        *[F.when(F.col("parse_ok"), _convert(F.col(f"_t_{f.name}"), f.dataType)).cast(f.dataType).alias(f.name)
+          for f in FEED_FIELDS.fields])
     bad = F.lit(False)
     for f in FEED_FIELDS.fields:
-        txt = F.col("_raw")[f.name]
-        val = _convert(txt, f.dataType)
-        typed[f.name] = F.when(F.col("parse_ok"), val).cast(f.dataType)
         if not isinstance(f.dataType, T.StringType):
-            present = txt.isNotNull() & (F.trim(txt) != F.lit(""))
-            bad = bad | (present & val.isNull())
-    keep = list(feed.columns) if keep_raw else ["line_id"]
-    return staged.select(*keep, "parse_ok", *[typed[n].alias(n) for n in FIELD_NAMES],
-                         (F.col("parse_ok") & F.coalesce(bad, F.lit(False))).alias("bad_value"))
+            txt = F.col(f"_t_{f.name}")
+            bad = bad | (txt.isNotNull() & (F.trim(txt) != F.lit("")) & F.col(f.name).isNull())
+    record = F.struct(F.col("parse_ok"), *[F.col(n) for n in FIELD_NAMES],
+                      (F.col("parse_ok") & F.coalesce(bad, F.lit(False))).alias("bad_value"))
+    # A one-element inline is a generator: later filters on the parsed fields stay
+    # above it instead of being pushed below, where they would repeat the parse.
+    return typed.select(*keep, F.inline(F.array(record)))
 
 
 def parsed_trip_fields(parsed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kpiflow.operators.feed import feed_quarantine, feed_records, merge_output
 from kpiflow.plans.incremental import read_keyed_table, upsert_by_key
+from kpiflow.plans.lineage import materialize
 
 
 def quarantine_feed_lines(feed: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -25,9 +26,10 @@ def merge_feed_in_batches(spark: SparkSession, feed: DataFrame, table_path: str,
     """Upserts the parsed feed into the keyed trip table one arrival period at a time, in order.
 
     With ``repeat_last`` the final batch is applied twice, which must change nothing.
+    The feed is parsed once and materialized; each step then reads only its period.
     """
-    recs = feed_records(feed).withColumn("_p", F.date_trunc(unit, "arrived_at"))
-    periods = arrival_batches(feed, unit)
+    recs = materialize(feed_records(feed).withColumn("_p", F.date_trunc(unit, "arrived_at")))
+    periods = [r[0] for r in recs.select("_p").distinct().orderBy("_p").collect()]
     steps = periods + (periods[-1:] if repeat_last else [])
     for i, p in enumerate(steps):
         batch = recs.filter(F.col("_p") == F.lit(p)).drop("_p")

@@ -2,8 +2,9 @@
 
 * ``apply_daily_kpi_batch``: the daily pay-versus-fare table, partitioned by
   ``trip_month``. A monthly delivery may carry late trips of earlier months, so
-  a batch recomputes exactly the months its rows touch (from every delivery up
-  to and including it) and replaces only those partitions.
+  a batch rebuilds exactly the months its rows touch (from every delivery up
+  to and including it) and replaces only those partitions. Deliveries are kept
+  as additive daily partial sums, so a batch reads only its own trips.
 * ``upsert_by_key``: a table keyed by ``trip_id`` and partitioned by a hash
   bucket of the key. A batch rewrites only the buckets it touches, merging old
   and new rows so the latest arrival wins; re-applying a batch changes nothing.
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiflow.functions.expressions import utc_month
+from kpiflow.functions.expressions import ratio_percent
 from kpiflow.operators.enrich import join_dimension
 from kpiflow.operators.feed import latest_by_key
 from kpiflow.operators.quality import filter_valid_rows
@@ -30,23 +31,48 @@ def batch_months(trips: DataFrame) -> list:
     return [r[0] for r in trips.select("batch_month").distinct().orderBy("batch_month").collect()]
 
 
-def daily_kpi_rows(trips: DataFrame, zones: DataFrame | None) -> DataFrame:
-    """Daily pay-versus-fare rows with their ``trip_month``."""
+def daily_partials(trips: DataFrame, zones: DataFrame | None) -> DataFrame:
+    """Additive daily sums of a set of trips: pay, fare and trip count per UTC pickup date."""
     valid = filter_valid_rows(trips)
     enriched = join_dimension(valid, zones) if zones is not None else valid
     rows = daily_pay_vs_fare_rows(enriched)
-    return rows.select(F.trunc("trip_date", "month").alias("trip_month"), *rows.columns)
+    return rows.select(F.trunc("trip_date", "month").alias("trip_month"), "trip_date", "total_driver_pay",
+                       "total_passenger_fare", "trip_count")
+
+
+def finish_daily(partials: DataFrame) -> DataFrame:
+    """Daily rows from partial sums of any number of deliveries."""
+    d = partials.groupBy("trip_month", "trip_date").agg(
+        F.sum("total_driver_pay").alias("total_driver_pay"),
+        F.sum("total_passenger_fare").alias("total_passenger_fare"),
+        F.sum("trip_count").cast("bigint").alias("trip_count"))
+    return d.withColumn("driver_share_pct", ratio_percent("total_driver_pay", "total_passenger_fare"))
+
+
+def partials_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}_partials"
 
 
 def apply_daily_kpi_batch(trips: DataFrame, zones: DataFrame | None, batch_month, table_path: str) -> None:
-    """Recomputes the pickup months touched by one delivery and replaces just those partitions."""
+    """Folds one delivery into the daily table, replacing only the month partitions it touches.
+
+    The delivery's rows are reduced to daily partial sums, stored under
+    ``batch_month=<month>`` beside the table (a rerun replaces its own partials).
+    The touched months are then rebuilt from the partials of every delivery up to
+    this one; sums and counts are additive, so this equals recomputing those months
+    from all their trips, while reading only this delivery's rows and a small
+    partial table.
+    """
     bm = F.lit(batch_month).cast("date")
-    touched = (trips.filter(F.col("batch_month") == bm)
-               .select(utc_month("pickup_datetime").alias("_m")).distinct())
-    seen = trips.filter(F.col("batch_month") <= bm)
-    scope = seen.join(F.broadcast(touched), utc_month(seen["pickup_datetime"]) == touched["_m"], "left_semi")
-    rows = daily_kpi_rows(scope, zones)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    part = daily_partials(trips.filter(F.col("batch_month") == bm), zones).withColumn("batch_month", bm)
+    ppath = partials_path(table_path)
+    (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_month").parquet(ppath))
+    stored = trips.sparkSession.read.parquet(ppath)
+    touched = stored.filter(F.col("batch_month") == bm).select("trip_month").distinct()
+    scope = (stored.filter(F.col("batch_month") <= bm)
+             .join(F.broadcast(touched), "trip_month", "left_semi"))
+    (finish_daily(scope).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("trip_month").parquet(table_path))
 
 
