@@ -145,3 +145,15 @@ def test_transform_sql_binds_and_cleans_views(spark, sf001):
     assert not spark.catalog.tableExists("raw_data") and not spark.catalog.tableExists("zones")
     union = transform_sql(spark, trips, "SELECT trip_id FROM raw_data EXCEPT SELECT trip_id FROM raw_data")
     assert union.count() == 0
+
+
+def test_salted_join_equals_broadcast_join(spark, sf001):
+    from kpiflow.operators.enrich import hot_keys, join_dimension
+    from kpiflow.operators.quality import filter_valid_rows
+    valid = filter_valid_rows(tables.trips(spark, sf001))
+    zones = tables.zones(spark, sf001)
+    assert 140 in hot_keys(valid, "PULocationID")
+    a = join_dimension(valid, zones, broadcast=True)
+    b = join_dimension(valid, zones, broadcast=False)
+    assert b.columns == a.columns
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
