@@ -23,6 +23,7 @@ from kpiflow.operators.enrich import join_dimension
 from kpiflow.operators.quality import TRIP_CHECKS, filter_not_valid_rows, filter_rejected_rows, filter_valid_rows, reject_rate
 from kpiflow.operators.trips import KPI_NAMES, kpi_aggregate, kpi_tables_from_aggregate
 from kpiflow.plans.lineage import materialize
+from kpiflow.sources.schemas import TRIPS_SCHEMA, ZONES_SCHEMA, conform_types
 from kpiflow.sinks.writers import SinkError, SinkSpec, guard_overwrite, write_dead_letter, write_outputs, write_table
 
 log = logging.getLogger(__name__)
@@ -110,11 +111,15 @@ def run_trip_kpi_job(trips: DataFrame, zones: DataFrame | None, *, dlq_path: str
                      broadcast: bool | None = None, fail_after_outputs: int | None = None) -> KpiJobReport:
     """Runs the deployed KPI job end to end.
 
+    Text columns of the inputs are first cast to their declared types.
     ``run_id`` stores the rejects under ``run_id=<id>`` so a rerun replaces its
     own rows. ``strict_quarantine`` also quarantines rows with a NULL checked
     value. ``fail_after_outputs`` stops the run after that many KPI tables, to
     exercise restarts.
     """
+    trips = conform_types(trips, TRIPS_SCHEMA)
+    if zones is not None:
+        zones = conform_types(zones, ZONES_SCHEMA)
     targets = [p for p in (dlq_path, kpi_base_path, sink.path if sink else None) if p]
     for t in targets:
         guard_overwrite(t, source_paths, "overwrite")

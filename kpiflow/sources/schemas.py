@@ -80,3 +80,23 @@ SCHEMAS = {
     "monthly_revenue": MONTHLY_REVENUE_SCHEMA,
     "trip_feed": TRIP_FEED_SCHEMA,
 }
+
+
+def conform_types(df, schema: T.StructType):
+    """Casts text columns of ``df`` that the schema declares with another type, with ``try_cast``.
+
+    A CSV source read without type inference carries every value as text; after
+    this, ``"0.5"`` compares as the number 0.5 and an unreadable value is NULL
+    instead of failing the job. Columns that already have a non-text type, and
+    columns the schema does not know, are left alone.
+    """
+    from pyspark.sql import functions as F
+    declared = {f.name: f.dataType for f in schema.fields}
+    out = []
+    for f in df.schema.fields:
+        target = declared.get(f.name)
+        if target is not None and isinstance(f.dataType, T.StringType) and not isinstance(target, T.StringType):
+            out.append(F.col(f.name).try_cast(target).alias(f.name))
+        else:
+            out.append(F.col(f.name))
+    return df.select(*out)

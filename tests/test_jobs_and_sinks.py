@@ -157,3 +157,17 @@ def test_salted_join_equals_broadcast_join(spark, sf001):
     b = join_dimension(valid, zones, broadcast=False)
     assert b.columns == a.columns
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_text_typed_trips_are_conformed(spark, sf001, work):
+    from kpiflow.sources.readers import scan_csv
+    trips = tables.trips(spark, sf001)
+    p = f"{work}/csv"
+    trips.write.option("header", "true").csv(p)
+    text = scan_csv(spark, p, header="true")
+    assert dict(text.dtypes)["trip_miles"] == "string"
+    rep = run_trip_kpi_job(text, tables.zones(spark, sf001))
+    typed = run_trip_kpi_job(trips, tables.zones(spark, sf001))
+    assert rep.quality == typed.quality
+    a, b = rep.tables["total_trips_by_zone"], typed.tables["total_trips_by_zone"]
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
