@@ -239,3 +239,72 @@ def named_transform_dispatch(spark: SparkSession, base: str) -> DataFrame:
 
 def scan_trips_parquet(spark: SparkSession, base: str) -> DataFrame:
     return tables.trips(spark, base)
+
+
+# Single operators of the trip pipeline, as reports of their own.
+
+def scan_parquet(spark: SparkSession, base: str) -> DataFrame:
+    """The trip folder read as self-describing Parquet (schema from the files)."""
+    from kpiflow.sources.readers import scan_parquet as read
+    return read(spark, tables.table_path(base, "trips"))
+
+
+def filter_rejected_rows(spark: SparkSession, base: str) -> DataFrame:
+    return quality.filter_rejected_rows(tables.trips(spark, base))
+
+
+def filter_flag(spark: SparkSession, base: str) -> DataFrame:
+    """Valid trips whose shared-ride request flag is exactly 'Y'."""
+    from kpiflow.functions.expressions import flag_is
+    return _valid(spark, base).filter(flag_is("shared_request_flag"))
+
+
+def filter_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Valid trips with their wait and speed, and whether each passes its outlier range."""
+    v = _valid(spark, base)
+    return v.select("trip_id", trip_ops.wait_minutes_col().alias("wait_minutes"),
+                    trip_ops.speed_col().alias("speed_mph")).select(
+        "trip_id", "wait_minutes", "speed_mph",
+        trip_ops.wait_kept(F.col("wait_minutes")).alias("kept_for_wait"),
+        trip_ops.speed_kept(F.col("speed_mph")).alias("kept_for_speed"))
+
+
+def elapsed_minutes(spark: SparkSession, base: str) -> DataFrame:
+    from kpiflow.functions.expressions import elapsed_minutes as minutes
+    return tables.trips(spark, base).select(
+        "trip_id", minutes("request_datetime", "pickup_datetime").alias("wait_minutes"))
+
+
+def calendar_date(spark: SparkSession, base: str) -> DataFrame:
+    from kpiflow.functions.expressions import utc_date
+    return tables.trips(spark, base).select("trip_id", utc_date("pickup_datetime").alias("trip_date"))
+
+
+def speed_mph(spark: SparkSession, base: str) -> DataFrame:
+    return tables.trips(spark, base).select("trip_id", trip_ops.speed_col().alias("speed_mph"))
+
+
+def flag_indicator(spark: SparkSession, base: str) -> DataFrame:
+    from kpiflow.functions.expressions import flag_indicator as indicator
+    return tables.trips(spark, base).select(
+        "trip_id", indicator("shared_match_flag").alias("shared_match_indicator"))
+
+
+def ratio_percent(spark: SparkSession, base: str) -> DataFrame:
+    """Per trip, the driver's pay as a percentage of the fare (NULL for a zero fare)."""
+    from kpiflow.functions.expressions import ratio_percent as pct
+    return tables.trips(spark, base).select(
+        "trip_id", pct("driver_pay", "base_passenger_fare").alias("driver_share_pct"))
+
+
+def growth_percent(spark: SparkSession, base: str) -> DataFrame:
+    """Month-over-month revenue growth per product: the growth formula against the previous row."""
+    return growth.yoy_growth(tables.monthly_revenue(spark, base), "product", "report_month", "revenue",
+                             "positional", lag=1, prev_name="prev_revenue", growth_name="growth_pct").select(
+        "product", "report_month", "revenue", "prev_revenue", "growth_pct")
+
+
+def trip_kpi_pipeline(spark: SparkSession, base: str) -> DataFrame:
+    """Trips per borough and zone, cut from the single grouping-sets pass of the KPI job."""
+    from kpiflow.plans.kpi_job import trip_kpi_tables
+    return trip_kpi_tables(tables.trips(spark, base), tables.zones(spark, base))["total_trips_by_zone"]
