@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiflow.functions.expressions import ratio_percent
-from kpiflow.operators.enrich import join_dimension
+from kpiflow.operators.enrich import fits_broadcast, join_dimension
 from kpiflow.operators.feed import latest_by_key
 from kpiflow.operators.quality import filter_valid_rows
 from kpiflow.operators.trips import daily_pay_vs_fare_rows
@@ -31,10 +31,10 @@ def batch_months(trips: DataFrame) -> list:
     return [r[0] for r in trips.select("batch_month").distinct().orderBy("batch_month").collect()]
 
 
-def daily_partials(trips: DataFrame, zones: DataFrame | None) -> DataFrame:
+def daily_partials(trips: DataFrame, zones: DataFrame | None, broadcast: bool | None = None) -> DataFrame:
     """Additive daily sums of a set of trips: pay, fare and trip count per UTC pickup date."""
     valid = filter_valid_rows(trips)
-    enriched = join_dimension(valid, zones) if zones is not None else valid
+    enriched = join_dimension(valid, zones, broadcast=broadcast) if zones is not None else valid
     rows = daily_pay_vs_fare_rows(enriched)
     return rows.select(F.trunc("trip_date", "month").alias("trip_month"), "trip_date", "total_driver_pay",
                        "total_passenger_fare", "trip_count")
@@ -53,7 +53,8 @@ def partials_path(table_path: str) -> str:
     return f"{table_path.rstrip('/')}_partials"
 
 
-def apply_daily_kpi_batch(trips: DataFrame, zones: DataFrame | None, batch_month, table_path: str) -> None:
+def apply_daily_kpi_batch(trips: DataFrame, zones: DataFrame | None, batch_month, table_path: str,
+                          broadcast: bool | None = None) -> None:
     """Folds one delivery into the daily table, replacing only the month partitions it touches.
 
     The delivery's rows are reduced to daily partial sums, stored under
@@ -64,7 +65,7 @@ def apply_daily_kpi_batch(trips: DataFrame, zones: DataFrame | None, batch_month
     partial table.
     """
     bm = F.lit(batch_month).cast("date")
-    part = daily_partials(trips.filter(F.col("batch_month") == bm), zones).withColumn("batch_month", bm)
+    part = daily_partials(trips.filter(F.col("batch_month") == bm), zones, broadcast).withColumn("batch_month", bm)
     ppath = partials_path(table_path)
     (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_month").parquet(ppath))
@@ -78,12 +79,16 @@ def apply_daily_kpi_batch(trips: DataFrame, zones: DataFrame | None, batch_month
 
 def run_daily_kpi_batches(trips: DataFrame, zones: DataFrame | None, table_path: str,
                           start_after=None, stop_after=None) -> list:
-    """Applies the deliveries in ascending order; ``start_after`` resumes after a stop."""
+    """Applies the deliveries in ascending order; ``start_after`` resumes after a stop.
+
+    The lookup's size is checked once for the whole run.
+    """
+    broadcast = fits_broadcast(zones) if zones is not None else None
     done = []
     for bm in batch_months(trips):
         if start_after is not None and bm <= start_after:
             continue
-        apply_daily_kpi_batch(trips, zones, bm, table_path)
+        apply_daily_kpi_batch(trips, zones, bm, table_path, broadcast)
         done.append(bm)
         if stop_after is not None and bm >= stop_after:
             break
