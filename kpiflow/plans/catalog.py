@@ -308,3 +308,38 @@ def trip_kpi_pipeline(spark: SparkSession, base: str) -> DataFrame:
     """Trips per borough and zone, cut from the single grouping-sets pass of the KPI job."""
     from kpiflow.plans.kpi_job import trip_kpi_tables
     return trip_kpi_tables(tables.trips(spark, base), tables.zones(spark, base))["total_trips_by_zone"]
+
+
+# Further reports in the same domain.
+
+def driver_pay_vs_fare_by_license_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily driver pay against fare per licensed company (no zone join)."""
+    from kpiflow.functions.expressions import ratio_percent, utc_date
+    v = _valid(spark, base)
+    d = v.groupBy(utc_date("pickup_datetime").alias("trip_date"), "hvfhs_license_num").agg(
+        F.sum("driver_pay").alias("total_driver_pay"), F.sum("base_passenger_fare").alias("total_passenger_fare"),
+        F.count(F.lit(1)).alias("trip_count"))
+    return d.withColumn("driver_share_pct", ratio_percent("total_driver_pay", "total_passenger_fare"))
+
+
+def zone_flow_rank_by_borough(spark: SparkSession, base: str) -> DataFrame:
+    """Random-walk zone scores summed per borough of the zone lookup (unknown zones as NULL)."""
+    from kpiflow.operators.enrich import attach_columns
+    scores = zone_flow_rank(spark, base)
+    zones = tables.zones(spark, base).dropDuplicates(["LocationID"])
+    named = attach_columns(scores, zones, "zone_id", "LocationID", {"Borough": "Borough"})
+    return named.groupBy("Borough").agg(F.sum("score").alias("score"), F.count(F.lit(1)).alias("zones"))
+
+
+def feed_arrival_lag_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Parsed feed lines per UTC pickup day by whole days between the end of that day and arrival.
+
+    ``days_late`` is 0 for a line arriving on its pickup day, 1 for the next day, and so on;
+    it shows which lateness rule a streaming job should keep.
+    """
+    from kpiflow.functions.expressions import utc_date
+    p = feed_ops.parse_feed(tables.trip_feed(spark, base), keep_raw=True).filter(
+        F.col("parse_ok") & F.col("pickup_datetime").isNotNull())
+    lag = F.datediff(utc_date("arrived_at"), utc_date("pickup_datetime"))
+    return p.groupBy(utc_date("pickup_datetime").alias("trip_date"), lag.alias("days_late")).agg(
+        F.count(F.lit(1)).alias("lines"))

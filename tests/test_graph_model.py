@@ -55,3 +55,15 @@ def test_fare_model_error(spark, sf001):
         F.avg(F.abs(F.col("predicted_fare") - F.col("base_passenger_fare"))).alias("mae"),
         F.avg("base_passenger_fare").alias("mean")).first()
     assert m.mae <= 0.15 * m.mean
+
+
+def test_rank_by_borough_sums_to_one(spark, sf0001):
+    got = catalog.zone_flow_rank_by_borough(spark, sf0001).collect()
+    assert abs(sum(r.score for r in got) - 1.0) < 1e-9
+    assert sum(r.zones for r in got) == catalog.zone_flow_rank(spark, sf0001).count()
+
+
+def test_arrival_lag_profile_counts_parsed_lines(spark, sf001):
+    prof = catalog.feed_arrival_lag_profile(spark, sf001)
+    parsed = catalog.parse_trip_feed(spark, sf001).filter("parse_ok AND pickup_datetime IS NOT NULL")
+    assert prof.agg(F.sum("lines")).first()[0] == parsed.count()
