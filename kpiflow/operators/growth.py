@@ -1,8 +1,9 @@
 """Year-over-year growth over monthly series.
 
-Every operator here windows within one series (a product, a company, a zone),
-so the only shuffle is a hash partitioning on the series key and each window
-partition holds one series: at most a few dozen months, whatever the data size.
+Every operator here windows within one series (a product, a company, a zone).
+Rows are first reduced to distinct months with a copy count, so a window
+partition holds one series of distinct months (a few dozen rows) whatever the
+data size, even when one month is delivered as a very large group of copies.
 
 * positional: the value 12 rows earlier in month order (``lag``); a missing month
   makes it reach a different calendar month, as the deployed job does.
@@ -18,29 +19,90 @@ from pyspark.sql import functions as F
 from kpiflow.functions.expressions import growth_percent, month_index, utc_month
 
 LAG_MONTHS = 12
+# Output rows generated per task when a group of identical rows is expanded again.
+COPY_CHUNK = 100_000
+
+
+def expand_copies(df: DataFrame, count_col: str, keys: list[str], chunk: int = COPY_CHUNK) -> DataFrame:
+    """Turns each row with a copy count back into that many identical rows.
+
+    Counts are cut into chunks of at most ``chunk`` copies and the chunks are
+    spread over tasks before the rows are generated, so a group of copies holding
+    a large share of the data is re-expanded in parallel, not in one task.
+    """
+    n_chunks = ((F.col(count_col) - 1) / F.lit(chunk)).cast("long")
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks)))
+    sized = chunks.withColumn("_k", F.least(F.lit(chunk).cast("long"), F.col(count_col) - F.col("_chunk") * chunk))
+    spread = sized.repartition(*[F.col(k) for k in keys], F.col("_chunk"))
+    out = spread.withColumn("_rep", F.explode(F.array_repeat(F.lit(0), F.col("_k").cast("int"))))
+    return out.drop("_chunk", "_k", "_rep", count_col)
+
+
+def _collapse(df: DataFrame, keys: list[str], month: str, value: str) -> DataFrame:
+    """One row per distinct (series, month, value) with its copy count; partially aggregated."""
+    return df.groupBy(*keys, month, value).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _positional(c: DataFrame, keys: list[str], month: str, value: str, lag: int, prev_name: str) -> DataFrame:
+    """Rows whose value ``lag`` positions earlier is known, from distinct months with copy counts.
+
+    Month i covers positions [s_i, e_i] in the series. Its rows look back to
+    [s_i - lag, e_i - lag]; the ``lag`` positions before s_i lie in at most
+    ``lag`` earlier distinct months, the rest in month i itself, so the overlap
+    with months i-lag .. i gives every (value, earlier value, copies) segment.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col(month).asc(), F.col(value).asc_nulls_first())
+    c = c.withColumn("_s", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                                      F.lit(0)).cast("long"))
+    lagged = c.select(*keys, month, value, "_s", "_n", *[
+        e for d in range(1, lag + 1) for e in (F.lag("_s", d).over(w).alias(f"_s{d}"),
+                                              F.lag("_n", d).over(w).alias(f"_n{d}"),
+                                              F.lag(value, d).over(w).alias(f"_v{d}"))])
+    lo = F.col("_s") - lag
+    hi = F.col("_s") + F.col("_n") - 1 - lag
+    segs = []
+    for d in range(lag + 1):
+        s_d, n_d, v_d = (F.col("_s"), F.col("_n"), F.col(value)) if d == 0 else \
+            (F.col(f"_s{d}"), F.col(f"_n{d}"), F.col(f"_v{d}"))
+        k = F.greatest(F.least(hi, s_d + n_d - 1) - F.greatest(lo, s_d) + 1, F.lit(0))
+        segs.append(F.struct(F.coalesce(k, F.lit(0)).cast("long").alias("k"), v_d.cast("double").alias("p")))
+    exploded = lagged.select(*keys, month, value, F.explode(F.array(*segs)).alias("_seg"))
+    kept = exploded.filter((F.col("_seg.k") > 0) & F.col("_seg.p").isNotNull())
+    return kept.select(*keys, month, value, F.col("_seg.p").alias(prev_name), F.col("_seg.k").alias("_n"))
+
+
+def _calendar(c: DataFrame, keys: list[str], month: str, value: str, lag: int, prev_name: str) -> DataFrame:
+    """Rows whose series has a value in the month exactly ``lag`` months earlier."""
+    w = Window.partitionBy(*keys).orderBy(month_index(month)).rangeBetween(-lag, -lag)
+    return (c.withColumn(prev_name, F.first(F.col(value)).over(w))
+            .filter(F.col(prev_name).isNotNull()))
 
 
 def yoy_growth(df: DataFrame, series: list[str] | str = "product", month: str = "report_month",
                value: str = "revenue", alignment: str = "positional", lag: int = LAG_MONTHS,
                prev_name: str | None = None, growth_name: str = "yoy_growth_pct") -> DataFrame:
-    """Adds the earlier value and the growth percent; drops rows without an earlier value.
+    """Series key, month, value, the earlier value and the growth percent.
 
-    All input columns are kept. ``alignment`` is ``positional`` or ``calendar``.
+    Rows without an earlier value are dropped; every other input row gives one
+    output row, so repeated rows stay repeated. ``alignment`` is ``positional``
+    (the row ``lag`` places earlier in month order, copies taking a place each)
+    or ``calendar`` (the same month ``lag`` months earlier).
+
+    Identical rows are first collapsed with a count, so the windows see one row
+    per distinct month and the only per-series state is a short series of months;
+    the copies are expanded again at the end.
     """
     keys = [series] if isinstance(series, str) else list(series)
     prev_name = prev_name or f"prev_year_{value}"
+    if alignment not in ("positional", "calendar"):
+        raise ValueError(f"unknown alignment {alignment!r}; use 'positional' or 'calendar'")
+    c = _collapse(df.select(*keys, month, value), keys, month, value)
     if alignment == "positional":
-        w = Window.partitionBy(*keys).orderBy(F.col(month).asc())
-        prev = F.lag(F.col(value), lag).over(w)
-    elif alignment == "calendar":
-        w = (Window.partitionBy(*keys).orderBy(month_index(month))
-             .rangeBetween(-lag, -lag))
-        prev = F.first(F.col(value)).over(w)
+        rows = _positional(c, keys, month, value, lag, prev_name)
     else:
-        raise ValueError(f"unknown alignment {alignment!r}; use 'positional' or 'calendar'")
-    return (df.withColumn(prev_name, prev)
-            .filter(F.col(prev_name).isNotNull())
-            .withColumn(growth_name, growth_percent(F.col(value), F.col(prev_name))))
+        rows = _calendar(c, keys, month, value, lag, prev_name)
+    rows = rows.withColumn(growth_name, growth_percent(F.col(value), F.col(prev_name)))
+    return expand_copies(rows, "_n", keys + [month])
 
 
 def revenue_yoy_growth(revenue: DataFrame, alignment: str = "positional") -> DataFrame:

@@ -55,3 +55,41 @@ def test_gaps_and_top(spark):
     top = top_growth_per_month(revenue_yoy_growth(df), 1).collect()
     assert [(r.report_month, r.product) for r in sorted(top, key=lambda r: r.report_month)] == [
         (date(2021, 1, 1), "A"), (date(2021, 2, 1), "C")]
+
+
+def brute_positional(rows, lag=12):
+    """Plain-Python positional lag over rows sorted by (product, month)."""
+    out = []
+    by = {}
+    for p, m, v in sorted(rows, key=lambda r: (r[0], r[1], (r[2] is not None, r[2] or 0))):
+        by.setdefault(p, []).append((m, v))
+    for p, seq in by.items():
+        for i in range(lag, len(seq)):
+            prev = seq[i - lag][1]
+            if prev is None:
+                continue
+            m, v = seq[i]
+            g = None if (v is None or prev == 0) else round((v - prev) / prev * 100, 2)
+            out.append((p, m, v, prev, g))
+    return sorted(out, key=repr)
+
+
+def test_positional_with_large_copy_groups(spark):
+    # Made-up series where some months are delivered many times over.
+    rows = []
+    for i in range(20):
+        copies = 40 if i == 3 else (7 if i == 15 else 1)
+        rows += [("H", month(i), 10.0 + i)] * copies
+    rows += [("K", month(i), 5.0 * (i + 1)) for i in range(16) if i != 4]
+    rows += [("K", month(9), 50.0)] * 3
+    df = spark.createDataFrame(rows, "product string, report_month date, revenue double")
+    got = sorted(((r.product, r.report_month, r.revenue, r.prev_year_revenue, r.yoy_growth_pct)
+                  for r in revenue_yoy_growth(df).collect()), key=repr)
+    assert got == brute_positional(rows)
+
+
+def test_expand_copies_spreads_chunks(spark):
+    from kpiflow.operators.growth import expand_copies
+    df = spark.createDataFrame([("a", 10), ("b", 1), ("c", 7)], "k string, n long")
+    out = expand_copies(df, "n", ["k"], chunk=3)
+    assert sorted(r.k for r in out.collect()) == ["a"] * 10 + ["b"] + ["c"] * 7
