@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiflow.operators.enrich import join_dimension
+from kpiflow.operators.enrich import duplicate_keys, join_dimension
 from kpiflow.operators.quality import TRIP_CHECKS, filter_not_valid_rows, filter_rejected_rows, filter_valid_rows, reject_rate
 from kpiflow.operators.trips import KPI_NAMES, kpi_aggregate, kpi_tables_from_aggregate
 from kpiflow.plans.lineage import materialize
@@ -87,13 +87,14 @@ def quarantine_trips(trips: DataFrame, dlq_path: str | None, run_id: str | None
 
 
 def write_kpi_tables(trips: DataFrame, zones: DataFrame | None, base_path: str | None,
-                     broadcast: bool | None = None, fail_after_outputs: int | None = None
-                     ) -> tuple[dict[str, DataFrame], list[str]]:
+                     broadcast: bool | None = None, fail_after_outputs: int | None = None,
+                     plan: DataFrame | None = None) -> tuple[dict[str, DataFrame], list[str]]:
     """Computes the shared KPI aggregate once and writes the five tables, one file each.
 
     Returns the tables (read from the materialized aggregate) and the names written.
+    ``plan`` is an already built ``trip_kpi_plan`` for these inputs.
     """
-    agg = materialize(trip_kpi_plan(trips, zones, broadcast))
+    agg = materialize(plan if plan is not None else trip_kpi_plan(trips, zones, broadcast))
     tables = kpi_tables_from_aggregate(agg)
     written: list[str] = []
     if base_path:
@@ -108,7 +109,8 @@ def run_trip_kpi_job(trips: DataFrame, zones: DataFrame | None, *, dlq_path: str
                      kpi_base_path: str | None = None, sink: SinkSpec | None = None,
                      run_id: str | None = None, alert_threshold_pct: float = 1.0,
                      strict_quarantine: bool = False, source_paths: tuple[str, ...] = (),
-                     broadcast: bool | None = None, fail_after_outputs: int | None = None) -> KpiJobReport:
+                     broadcast: bool | None = None, fail_after_outputs: int | None = None,
+                     require_unique_zone_keys: bool = False) -> KpiJobReport:
     """Runs the deployed KPI job end to end.
 
     Text columns of the inputs are first cast to their declared types.
@@ -126,8 +128,12 @@ def run_trip_kpi_job(trips: DataFrame, zones: DataFrame | None, *, dlq_path: str
     if sink is not None:
         guard_overwrite(sink.path, source_paths, sink.mode)
 
+    if require_unique_zone_keys and zones is not None and not duplicate_keys(zones).isEmpty():
+        raise ValueError("the zone lookup lists a LocationID more than once")
+    plan = trip_kpi_plan(trips, zones, broadcast)
     q, dl = quarantine_trips(trips, dlq_path, run_id, strict_quarantine, alert_threshold_pct)
-    tables, written = write_kpi_tables(trips, zones, kpi_base_path, broadcast, fail_after_outputs)
+    tables, written = write_kpi_tables(trips, zones, kpi_base_path, fail_after_outputs=fail_after_outputs,
+                                       plan=plan)
     main = tables[MAIN_KPI]
     if sink is not None:
         write_table(main, sink, source_paths)

@@ -171,3 +171,23 @@ def test_text_typed_trips_are_conformed(spark, sf001, work):
     assert rep.quality == typed.quality
     a, b = rep.tables["total_trips_by_zone"], typed.tables["total_trips_by_zone"]
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_missing_zone_columns_fail_before_any_write(spark, sf001, work):
+    trips = tables.trips(spark, sf001)
+    with pytest.raises(ValueError):
+        run_trip_kpi_job(trips, None, dlq_path=f"{work}/dlq", kpi_base_path=f"{work}/kpi")
+    assert not os.path.exists(f"{work}/dlq") and not os.path.exists(f"{work}/kpi")
+    with pytest.raises(ValueError):
+        run_trip_kpi_job(trips, tables.zones(spark, sf001), dlq_path=f"{work}/dlq2",
+                         require_unique_zone_keys=True)
+    assert not os.path.exists(f"{work}/dlq2")
+
+
+def test_pre_enriched_trips_need_no_lookup(spark, sf001):
+    from kpiflow.operators.enrich import join_dimension
+    trips, zones = tables.trips(spark, sf001), tables.zones(spark, sf001)
+    pre = join_dimension(trips, zones.select("LocationID", "Borough", "Zone"))
+    a = run_trip_kpi_job(pre, None).tables["total_trips_by_zone"]
+    b = run_trip_kpi_job(trips, zones).tables["total_trips_by_zone"]
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
