@@ -121,7 +121,7 @@ def parse_feed(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
 
 
 def parsed_trip_fields(parsed: DataFrame) -> DataFrame:
-    """The contract view of ``parse_feed``: line id, parse flag and the typed fields."""
+    """The published columns of ``parse_feed``: line id, parse flag and the typed fields."""
     return parsed.select("line_id", "parse_ok", *FIELD_NAMES)
 
 

@@ -7,19 +7,21 @@ in one task.
 
 Each KPI is described once, as grouping keys plus a finishing projection over a
 shared set of aggregate measures. ``kpi`` computes one KPI with a plain
-``groupBy``; ``kpi_tables`` computes all five deployed KPIs in a single pass with
-grouping sets, so the fact table is scanned once for all of them.
+``groupBy``; ``kpi_aggregate`` computes the measures of all five deployed KPIs in
+a single pass with grouping sets (so the fact table is scanned once for all of
+them) and ``kpi_tables_from_aggregate`` cuts the five tables from it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiflow.functions.expressions import (elapsed_minutes, flag_indicator, flag_is, in_range,
                                            ratio_percent, speed_mph, utc_date, utc_hour, utc_month)
+from kpiflow.operators.enrich import attach_columns
 
 # Outlier bounds of the per-trip measures, in minutes and miles per hour.
 WAIT_MIN_MINUTES, WAIT_MAX_MINUTES = 0.0, 120.0
@@ -266,7 +268,6 @@ def top_zones_per_borough(enriched: DataFrame, k: int = 5) -> DataFrame:
 
     The row-number filter lets Spark insert a group limit before the shuffle.
     """
-    from pyspark.sql import Window
     counts = (enriched.filter(F.col("LocationID").isNotNull())
               .groupBy("Borough", "Zone").agg(F.count(F.lit(1)).alias("trips")))
     w = Window.partitionBy("Borough").orderBy(F.desc("trips"), F.asc("Zone"))
@@ -325,7 +326,6 @@ def wait_time_quantiles_approx(enriched: DataFrame, accuracy: int = 10000) -> Da
 
 def borough_flow_matrix(valid: DataFrame, zones: DataFrame) -> DataFrame:
     """Valid trips between pickup and drop-off boroughs; each side joins the lookup on its own."""
-    from kpiflow.operators.enrich import attach_columns
     pu = attach_columns(valid.select("PULocationID", "DOLocationID"), zones, "PULocationID", "LocationID",
                         {"Borough": "pu_borough"})
     both = attach_columns(pu, zones, "DOLocationID", "LocationID", {"Borough": "do_borough"})

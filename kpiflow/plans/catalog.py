@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kpiflow.functions import expressions as expr
 from kpiflow.operators import feed as feed_ops
 from kpiflow.operators import growth, quality, trips as trip_ops
-from kpiflow.operators.enrich import duplicate_keys, join_dimension
+from kpiflow.operators.enrich import attach_columns, duplicate_keys, join_dimension
 from kpiflow.plans import tables
+from kpiflow.plans.kpi_job import trip_kpi_tables
+from kpiflow.plans.pipeline import JobContext, apply_named_transform, transform_sql
+from kpiflow.sources import readers
 
 
 def _valid(spark: SparkSession, base: str) -> DataFrame:
@@ -227,13 +231,11 @@ GROUP BY z.Borough, t.hvfhs_license_num
 
 
 def sql_transform_job(spark: SparkSession, base: str) -> DataFrame:
-    from kpiflow.plans.pipeline import transform_sql
     return transform_sql(spark, tables.trips(spark, base), BOROUGH_LICENSE_SQL,
                          {"zones": tables.zones(spark, base)})
 
 
 def named_transform_dispatch(spark: SparkSession, base: str) -> DataFrame:
-    from kpiflow.plans.pipeline import JobContext, apply_named_transform
     return apply_named_transform("revenue_yoy_growth", JobContext(tables.monthly_revenue(spark, base))).main
 
 
@@ -245,8 +247,7 @@ def scan_trips_parquet(spark: SparkSession, base: str) -> DataFrame:
 
 def scan_parquet(spark: SparkSession, base: str) -> DataFrame:
     """The trip folder read as self-describing Parquet (schema from the files)."""
-    from kpiflow.sources.readers import scan_parquet as read
-    return read(spark, tables.table_path(base, "trips"))
+    return readers.scan_parquet(spark, tables.table_path(base, "trips"))
 
 
 def filter_rejected_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -255,8 +256,7 @@ def filter_rejected_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def filter_flag(spark: SparkSession, base: str) -> DataFrame:
     """Valid trips whose shared-ride request flag is exactly 'Y'."""
-    from kpiflow.functions.expressions import flag_is
-    return _valid(spark, base).filter(flag_is("shared_request_flag"))
+    return _valid(spark, base).filter(expr.flag_is("shared_request_flag"))
 
 
 def filter_outliers(spark: SparkSession, base: str) -> DataFrame:
@@ -270,14 +270,12 @@ def filter_outliers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def elapsed_minutes(spark: SparkSession, base: str) -> DataFrame:
-    from kpiflow.functions.expressions import elapsed_minutes as minutes
     return tables.trips(spark, base).select(
-        "trip_id", minutes("request_datetime", "pickup_datetime").alias("wait_minutes"))
+        "trip_id", expr.elapsed_minutes("request_datetime", "pickup_datetime").alias("wait_minutes"))
 
 
 def calendar_date(spark: SparkSession, base: str) -> DataFrame:
-    from kpiflow.functions.expressions import utc_date
-    return tables.trips(spark, base).select("trip_id", utc_date("pickup_datetime").alias("trip_date"))
+    return tables.trips(spark, base).select("trip_id", expr.utc_date("pickup_datetime").alias("trip_date"))
 
 
 def speed_mph(spark: SparkSession, base: str) -> DataFrame:
@@ -285,16 +283,14 @@ def speed_mph(spark: SparkSession, base: str) -> DataFrame:
 
 
 def flag_indicator(spark: SparkSession, base: str) -> DataFrame:
-    from kpiflow.functions.expressions import flag_indicator as indicator
     return tables.trips(spark, base).select(
-        "trip_id", indicator("shared_match_flag").alias("shared_match_indicator"))
+        "trip_id", expr.flag_indicator("shared_match_flag").alias("shared_match_indicator"))
 
 
 def ratio_percent(spark: SparkSession, base: str) -> DataFrame:
     """Per trip, the driver's pay as a percentage of the fare (NULL for a zero fare)."""
-    from kpiflow.functions.expressions import ratio_percent as pct
     return tables.trips(spark, base).select(
-        "trip_id", pct("driver_pay", "base_passenger_fare").alias("driver_share_pct"))
+        "trip_id", expr.ratio_percent("driver_pay", "base_passenger_fare").alias("driver_share_pct"))
 
 
 def growth_percent(spark: SparkSession, base: str) -> DataFrame:
@@ -306,7 +302,6 @@ def growth_percent(spark: SparkSession, base: str) -> DataFrame:
 
 def trip_kpi_pipeline(spark: SparkSession, base: str) -> DataFrame:
     """Trips per borough and zone, cut from the single grouping-sets pass of the KPI job."""
-    from kpiflow.plans.kpi_job import trip_kpi_tables
     return trip_kpi_tables(tables.trips(spark, base), tables.zones(spark, base))["total_trips_by_zone"]
 
 
@@ -314,17 +309,15 @@ def trip_kpi_pipeline(spark: SparkSession, base: str) -> DataFrame:
 
 def driver_pay_vs_fare_by_license_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily driver pay against fare per licensed company (no zone join)."""
-    from kpiflow.functions.expressions import ratio_percent, utc_date
     v = _valid(spark, base)
-    d = v.groupBy(utc_date("pickup_datetime").alias("trip_date"), "hvfhs_license_num").agg(
+    d = v.groupBy(expr.utc_date("pickup_datetime").alias("trip_date"), "hvfhs_license_num").agg(
         F.sum("driver_pay").alias("total_driver_pay"), F.sum("base_passenger_fare").alias("total_passenger_fare"),
         F.count(F.lit(1)).alias("trip_count"))
-    return d.withColumn("driver_share_pct", ratio_percent("total_driver_pay", "total_passenger_fare"))
+    return d.withColumn("driver_share_pct", expr.ratio_percent("total_driver_pay", "total_passenger_fare"))
 
 
 def zone_flow_rank_by_borough(spark: SparkSession, base: str) -> DataFrame:
     """Random-walk zone scores summed per borough of the zone lookup (unknown zones as NULL)."""
-    from kpiflow.operators.enrich import attach_columns
     scores = zone_flow_rank(spark, base)
     zones = tables.zones(spark, base).dropDuplicates(["LocationID"])
     named = attach_columns(scores, zones, "zone_id", "LocationID", {"Borough": "Borough"})
@@ -337,9 +330,8 @@ def feed_arrival_lag_profile(spark: SparkSession, base: str) -> DataFrame:
     ``days_late`` is 0 for a line arriving on its pickup day, 1 for the next day, and so on;
     it shows which lateness rule a streaming job should keep.
     """
-    from kpiflow.functions.expressions import utc_date
     p = feed_ops.parse_feed(tables.trip_feed(spark, base), keep_raw=True).filter(
         F.col("parse_ok") & F.col("pickup_datetime").isNotNull())
-    lag = F.datediff(utc_date("arrived_at"), utc_date("pickup_datetime"))
-    return p.groupBy(utc_date("pickup_datetime").alias("trip_date"), lag.alias("days_late")).agg(
+    lag = F.datediff(expr.utc_date("arrived_at"), expr.utc_date("pickup_datetime"))
+    return p.groupBy(expr.utc_date("pickup_datetime").alias("trip_date"), lag.alias("days_late")).agg(
         F.count(F.lit(1)).alias("lines"))
