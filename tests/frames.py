@@ -98,7 +98,7 @@ def spark_rows(df) -> list[tuple]:
 
 
 def duck_rows(con, sql: str) -> list[tuple]:
-    return arrow_rows(con.execute(sql).to_arrow_table())
+    return arrow_rows(con.sql(sql).to_arrow_table())
 
 
 def ordered_rows(pdf: pd.DataFrame) -> list[tuple]:
