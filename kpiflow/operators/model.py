@@ -2,9 +2,11 @@
 
 Features are distance and duration (missing or NaN values imputed with the
 training median), one-hot pickup and drop-off zones, UTC pickup hour and the
-licensed company. The model is a linear regression with Huber loss, which keeps
-the few implausible trips (seconds-long rides, huge speeds) from pulling the fit.
-Training and scoring are distributed Spark ML stages; nothing is collected.
+licensed company. The model is a least-squares linear regression solved with
+the normal equations: one distributed pass accumulates the (features x features)
+Gram matrix, which stays small (a few hundred one-hot columns) however many
+trips there are, so training costs one scan instead of one scan per iteration.
+Training and scoring are Spark ML stages; nothing but that matrix is collected.
 """
 
 from __future__ import annotations
@@ -42,8 +44,7 @@ def fare_pipeline() -> Pipeline:
                       outputCols=["license_v", "hour_v", "pu_v", "do_v"], handleInvalid="keep"),
         VectorAssembler(inputCols=["miles_f", "seconds_f", "license_v", "hour_v", "pu_v", "do_v"],
                         outputCol="features", handleInvalid="keep"),
-        LinearRegression(featuresCol="features", labelCol="label", loss="huber", regParam=0.0,
-                         maxIter=100),
+        LinearRegression(featuresCol="features", labelCol="label", solver="normal", regParam=0.0),
     ])
 
 

@@ -22,7 +22,7 @@ def arrival_batches(feed: DataFrame, unit: str = "month") -> list:
 
 
 def merge_feed_in_batches(spark: SparkSession, feed: DataFrame, table_path: str, unit: str = "month",
-                          buckets: int = 64, repeat_last: bool = False) -> list:
+                          buckets: int = 64, repeat_last: bool = False, range_width: int | None = None) -> list:
     """Upserts the parsed feed into the keyed trip table one arrival period at a time, in order.
 
     With ``repeat_last`` the final batch is applied twice, which must change nothing.
@@ -34,7 +34,7 @@ def merge_feed_in_batches(spark: SparkSession, feed: DataFrame, table_path: str,
     for i, p in enumerate(steps):
         batch = recs.filter(F.col("_p") == F.lit(p)).drop("_p")
         upsert_by_key(spark, table_path, batch, "trip_id", ("arrived_at", "line_id"), buckets,
-                      table_exists=i > 0)
+                      table_exists=i > 0, range_width=range_width)
     return steps
 
 

@@ -98,18 +98,27 @@ def run_daily_kpi_batches(trips: DataFrame, zones: DataFrame | None, table_path:
 BUCKET_COL = "key_bucket"
 
 
-def key_bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def key_bucket(key: str, buckets: int, range_width: int | None = None):
+    """The bucket of a key: a hash bucket, or ``floor(key / range_width)`` for key ranges.
+
+    Either is a pure function of the key, so a key always lives in one bucket.
+    Range buckets suit keys that grow with time: a batch of recent records then
+    touches a few recent buckets instead of all of them.
+    """
+    if range_width:
+        return F.floor(F.col(key) / F.lit(range_width)).cast("long")
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("long")
 
 
 def upsert_by_key(spark: SparkSession, table_path: str, batch: DataFrame, key: str = "trip_id",
                   order: tuple[str, ...] = ("arrived_at", "line_id"), buckets: int = 64,
-                  table_exists: bool = True) -> None:
+                  table_exists: bool = True, range_width: int | None = None) -> None:
     """Merges ``batch`` into the bucketed table at ``table_path``; latest ``order`` wins per key.
 
-    Only buckets present in the batch are read and rewritten.
+    Only buckets present in the batch are read and rewritten. Size ``buckets``
+    (or ``range_width``) so one bucket is a few hundred megabytes to a few gigabytes.
     """
-    staged = batch.withColumn(BUCKET_COL, key_bucket(key, buckets))
+    staged = batch.withColumn(BUCKET_COL, key_bucket(key, buckets, range_width))
     if table_exists:
         current = spark.read.parquet(table_path)
         touched = staged.select(BUCKET_COL).distinct()

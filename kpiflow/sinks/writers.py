@@ -83,6 +83,7 @@ class SinkSpec:
     partition_by: tuple[str, ...] = ()
     options: Mapping[str, str] = field(default_factory=dict)
     dynamic_partitions: bool = True
+    shuffle_to_cap: bool = False
 
     @classmethod
     def from_mapping(cls, m: Mapping) -> SinkSpec:
@@ -94,7 +95,8 @@ class SinkSpec:
         return cls(path=m["path"], format=fmt, mode=normalize_mode(m.get("mode", "errorifexists")),
                    max_files=int(m.get("coalesceNum", m.get("max_files", 1)) or 0),
                    partition_by=tuple(m.get("partitionBy", m.get("partition_by", ())) or ()),
-                   options={str(k): str(v) for k, v in (m.get("options") or {}).items()})
+                   options={str(k): str(v) for k, v in (m.get("options") or {}).items()},
+                   shuffle_to_cap=bool(m.get("repartition", False)))
 
 
 def write_table(df: DataFrame, spec: SinkSpec, sources: Iterable[str] = ()) -> None:
@@ -102,11 +104,12 @@ def write_table(df: DataFrame, spec: SinkSpec, sources: Iterable[str] = ()) -> N
 
     With partition columns and overwrite mode, only the partitions present in
     ``df`` are replaced (dynamic partition overwrite) unless ``dynamic_partitions``
-    is off.
+    is off. ``shuffle_to_cap`` (``"repartition": true`` in a description) caps the
+    file count with a shuffle, so a large output keeps its upstream parallelism.
     """
     mode = normalize_mode(spec.mode)
     guard_overwrite(spec.path, sources, mode)
-    out = cap_files(df, spec.max_files)
+    out = cap_files(df, spec.max_files, shuffle=spec.shuffle_to_cap)
     w = out.write.format(spec.format).mode(mode).options(**dict(spec.options))
     if spec.partition_by:
         w = w.partitionBy(*spec.partition_by)

@@ -41,3 +41,11 @@ def test_keyed_merge_in_batches_equals_one_batch(spark, sf001, scratch):
     merge_feed_in_batches(spark, feed, path, "quarter", buckets=8, repeat_last=True)
     one = feed_ops.merge_output(feed_ops.upsert_feed(None, feed_ops.feed_records(feed)))
     assert not diff_rows(spark_rows(read_merged_trips(spark, path)), spark_rows(one))
+
+
+def test_range_buckets_give_the_same_table(spark, sf0001, scratch):
+    feed = tables.trip_feed(spark, sf0001)
+    path = fresh(scratch, "merge_range")
+    merge_feed_in_batches(spark, feed, path, "quarter", range_width=1000, repeat_last=True)
+    one = feed_ops.merge_output(feed_ops.upsert_feed(None, feed_ops.feed_records(feed)))
+    assert not diff_rows(spark_rows(read_merged_trips(spark, path)), spark_rows(one))

@@ -191,3 +191,11 @@ def test_pre_enriched_trips_need_no_lookup(spark, sf001):
     a = run_trip_kpi_job(pre, None).tables["total_trips_by_zone"]
     b = run_trip_kpi_job(trips, zones).tables["total_trips_by_zone"]
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_shuffle_cap_keeps_rows(spark, work):
+    df = spark.range(1000).repartition(8)
+    write_table(df, SinkSpec(f"{work}/r", "parquet", "overwrite", max_files=2, shuffle_to_cap=True))
+    back = spark.read.parquet(f"{work}/r")
+    assert back.count() == 1000 and len(back.inputFiles()) <= 2
+    assert SinkSpec.from_mapping({"path": "x", "repartition": True, "coalesceNum": 3}).shuffle_to_cap
