@@ -101,6 +101,7 @@ def duck_rows(con, sql: str) -> list[tuple]:
     return arrow_rows(con.sql(sql).to_arrow_table())
 
 
-def ordered_rows(pdf: pd.DataFrame) -> list[tuple]:
-    """Rows in their given order, normalized but not sorted."""
-    return [tuple(_norm(v) for v in rec) for rec in pdf.astype(object).itertuples(index=False, name=None)]
+def ordered_rows(table) -> list[tuple]:
+    """Rows of a pyarrow Table in their given order, normalized but not sorted."""
+    cols = table.column_names
+    return [tuple(_norm(r[c]) for c in cols) for r in table.to_pylist()]
