@@ -4,8 +4,8 @@ The weighted edge list is one partially aggregated ``groupBy`` over the trips,
 materialized once; the iteration then only touches that edge list (at most
 zones x zones rows) and the node scores. Each iteration is a join of the
 transition weights with the current scores and a ``groupBy`` on the target, and
-its result is persisted, and checkpointed every few iterations so the lineage
-stays short whatever the iteration count.
+its result is checkpointed, so the lineage stays one step long whatever the
+iteration count (measured faster than persisting the scores between checkpoints).
 The mass of nodes without outgoing edges is a single scalar per iteration.
 """
 
@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 from kpiflow.plans.lineage import materialize
 
 
-# Iterations between checkpoints of the scores; in between they are only persisted.
-CHECKPOINT_EVERY = 5
-
-
 def flow_edges(valid: DataFrame, src: str = "PULocationID", dst: str = "DOLocationID") -> DataFrame:
     """Weighted directed edges: trips per (pickup, drop-off) pair, both ids present, self-loops kept."""
     return (valid.filter(F.col(src).isNotNull() & F.col(dst).isNotNull())
@@ -46,19 +42,14 @@ def random_walk_scores(edges: DataFrame, iterations: int = 20, damping: float =
     sinks = materialize(nodes.join(out, nodes["id"] == out["src"], "left_anti"))
     scores = materialize(nodes.withColumn("score", F.lit(1.0 / n)))
     base = (1.0 - damping) / n
-    for i in range(iterations):
+    for _ in range(iterations):
         dangling = sinks.join(scores, "id").agg(F.sum("score")).first()[0] or 0.0
         contrib = (trans.join(scores, trans["src"] == scores["id"])
                    .groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("c")))
         nxt = nodes.join(contrib, nodes["id"] == contrib["dst"], "left").select(
             "id", (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling / n)))
             .alias("score"))
-        if (i + 1) % CHECKPOINT_EVERY == 0 or i + 1 == iterations:
-            nxt = materialize(nxt)
-        else:
-            nxt = nxt.persist()
-        scores.unpersist()
-        scores = nxt
+        scores = materialize(nxt)
     return scores.select(F.col("id").alias("zone_id"), "score")
 
 
