@@ -138,10 +138,9 @@ def hourly_reject_rate(spark: SparkSession, landing_dir: str, out_path: str, che
 
 
 def late_cutoff(pickup_ts, lateness_days: int):
-    """End of the pickup's UTC day plus the allowed lateness."""
-    day_end = F.date_add(utc_date(pickup_ts), 1)
-    return F.try_make_timestamp(F.year(day_end), F.month(day_end), F.dayofmonth(day_end), F.lit(0), F.lit(0),
-                                F.lit(0), F.lit("UTC")) + F.make_interval(days=F.lit(lateness_days))
+    """End of the pickup's UTC day plus the allowed lateness, by epoch arithmetic (no session zone)."""
+    day = F.floor(F.unix_seconds(pickup_ts) / F.lit(86400))
+    return F.timestamp_seconds((day + 1 + lateness_days) * 86400)
 
 
 def daily_pay_with_lateness(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
@@ -169,3 +168,23 @@ def daily_pay_with_lateness(spark: SparkSession, landing_dir: str, out_path: str
         write_batch_partition(batch, out_path, batch_id)
 
     return _start(out, handle, checkpoint, "update", available_now)
+
+
+def dedupe_feed(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
+                max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Running collapse of re-sent lines: per distinct (fmt, line), the earliest copy and the copy count.
+
+    The state holds one small row per distinct line (the earliest arrival and a
+    count, both mergeable), so the result equals the batch dedupe whatever the
+    delay between copies; ``read_latest(out_path, ["fmt", "line"])`` gives the table.
+    """
+    s = feed_stream(spark, landing_dir, max_files_per_trigger)
+    g = s.groupBy("fmt", "line").agg(F.min(F.struct("arrived_at", "line_id")).alias("_first"),
+                                     F.count(F.lit(1)).alias("copies"))
+    out = g.select(F.col("_first.line_id").alias("line_id"), F.col("_first.arrived_at").alias("arrived_at"),
+                   "fmt", "line", "copies")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch, out_path, batch_id)
+
+    return _start(out, handle, checkpoint, "update", available_now)

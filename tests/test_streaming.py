@@ -46,6 +46,7 @@ def streamed(spark, sf001, scratch):
             streams.zone_trip_counts(spark, src, zones, f"{work}/zones", f"{work}/ck2", max_files_per_trigger=1),
             streams.hourly_reject_rate(spark, src, f"{work}/hourly", f"{work}/ck3", max_files_per_trigger=1),
             streams.daily_pay_with_lateness(spark, src, f"{work}/daily", f"{work}/ck4", max_files_per_trigger=1),
+            streams.dedupe_feed(spark, src, f"{work}/dedupe", f"{work}/ck5", max_files_per_trigger=1),
         ):
             q.awaitTermination()
 
@@ -95,3 +96,9 @@ def test_daily_pay_with_lateness(spark, sf001, streamed):
             .withColumn("driver_share_pct", ratio_percent("total_driver_pay", "total_passenger_fare")))
     assert want.count() > 0
     assert not diff_rows(spark_rows(got.select(*want.columns)), spark_rows(want))
+
+
+def test_streaming_dedupe_equals_batch(spark, sf001, streamed):
+    got = streams.read_latest(spark, f"{streamed}/dedupe", ["fmt", "line"]).select(
+        "line_id", "arrived_at", "fmt", "line", "copies")
+    assert not diff_rows(spark_rows(got), spark_rows(catalog.feed_dedupe_resent_lines(spark, sf001)))

@@ -37,3 +37,14 @@ def test_feed_times_are_utc(new_york, sf001):
     r = parse_feed(df).toArrow().to_pylist()[0]
     assert r["request_datetime"].replace(tzinfo=None) == datetime(2021, 3, 14, 2, 30)
     assert r["pickup_datetime"].replace(tzinfo=None) == datetime(2021, 3, 14, 7, 0)
+
+
+def test_lateness_cutoff_is_utc(new_york):
+    from datetime import datetime, timezone
+    from pyspark.sql import functions as F
+    from kpiflow.streaming.feed_stream import late_cutoff
+    # A made-up pickup at 2021-03-13 12:00 UTC, just before the spring DST change in New York.
+    pickup = int(datetime(2021, 3, 13, 12, 0, tzinfo=timezone.utc).timestamp())
+    df = new_york.range(1).select(F.timestamp_seconds(F.lit(pickup)).alias("t"))
+    got = df.select(F.unix_seconds(late_cutoff(F.col("t"), 2)).alias("s")).first().s
+    assert got == int(datetime(2021, 3, 16, 0, 0, tzinfo=timezone.utc).timestamp())
