@@ -15,12 +15,6 @@ def quarantine_feed_lines(feed: DataFrame, path: str, mode: str = "overwrite") -
     feed_quarantine(feed).write.mode(mode).parquet(path)
 
 
-def arrival_batches(feed: DataFrame, unit: str = "month") -> list:
-    """Batch boundaries: the distinct arrival periods, ascending (one value per period, a short list)."""
-    return [r[0] for r in feed.select(F.date_trunc(unit, "arrived_at").alias("p")).distinct()
-            .orderBy("p").collect()]
-
-
 def merge_feed_in_batches(spark: SparkSession, feed: DataFrame, table_path: str, unit: str = "month",
                           buckets: int = 64, repeat_last: bool = False, range_width: int | None = None) -> list:
     """Upserts the parsed feed into the keyed trip table one arrival period at a time, in order.
