@@ -190,8 +190,16 @@ class JobResult:
 
 
 def run_job(spark: SparkSession, description: Mapping) -> JobResult:
-    """Validates a description, opens its sources, transforms, and writes the sink."""
+    """Validates a description, opens its sources, transforms, and writes the sink.
+
+    The job's ``appName`` labels its Spark jobs (the job description shown in
+    Spark's status and event logs) for the calling thread.
+    """
     job = validate_job(description)
+    try:
+        spark.sparkContext.setJobDescription(job.app_name)
+    except Exception:
+        log.debug("job descriptions are not available on this session")
     tables = scan_named_sources(spark, job.source, job.extra_sources, MAIN_VIEW)
     main = tables.pop(MAIN_VIEW)
     if job.transform_mode == "sql":
