@@ -36,6 +36,8 @@ from kpiflow.sources.readers import SourceError, SourceSpec, scan_named_sources
 log = logging.getLogger(__name__)
 
 MAIN_VIEW = "raw_data"
+# Session setting read for the KPI base folder when a description gives none.
+KPI_BASE_PATH_CONF = "spark.etl.kpi.basePath"
 TRANSFORM_MODES = ("sql", "custom")
 
 
@@ -192,6 +194,8 @@ class JobResult:
 def run_job(spark: SparkSession, description: Mapping) -> JobResult:
     """Validates a description, opens its sources, transforms, and writes the sink.
 
+    Without ``kpiBasePath`` the KPI transform takes its base folder from the
+    session setting ``spark.etl.kpi.basePath`` when that is set.
     The job's ``appName`` labels its Spark jobs (the job description shown in
     Spark's status and event logs) for the calling thread.
     """
@@ -200,6 +204,11 @@ def run_job(spark: SparkSession, description: Mapping) -> JobResult:
         spark.sparkContext.setJobDescription(job.app_name)
     except Exception:
         log.debug("job descriptions are not available on this session")
+    if job.kpi_base_path is None and job.transform_name == "tlc_hvfhv_kpi":
+        conf_base = spark.conf.get(KPI_BASE_PATH_CONF, "") or None
+        if conf_base:
+            guard_overwrite(conf_base, job.source_paths(), "overwrite")
+            job.kpi_base_path = conf_base
     tables = scan_named_sources(spark, job.source, job.extra_sources, MAIN_VIEW)
     main = tables.pop(MAIN_VIEW)
     if job.transform_mode == "sql":

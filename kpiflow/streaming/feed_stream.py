@@ -119,7 +119,12 @@ def zone_trip_counts(spark: SparkSession, landing_dir: str, zones: DataFrame, ou
 def hourly_reject_rate(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
                        alert_threshold_pct: float = 1.0, watermark: str = "2 hours",
                        max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Per UTC arrival hour: lines, malformed lines, rejected lines and the reject rate."""
+    """Per UTC arrival hour: lines, malformed lines, rejected lines and the reject rate.
+
+    The watermark bounds the state to recent hours: a line arriving more than
+    ``watermark`` behind the latest arrival already seen is dropped by Spark. The
+    feed lands in arrival order, so no line is that far behind.
+    """
     p = parse_feed(feed_stream(spark, landing_dir, max_files_per_trigger), keep_raw=True)
     agg = (p.withWatermark("arrived_at", watermark)
            .groupBy(F.window("arrived_at", "1 hour"))

@@ -199,3 +199,17 @@ def test_shuffle_cap_keeps_rows(spark, work):
     back = spark.read.parquet(f"{work}/r")
     assert back.count() == 1000 and len(back.inputFiles()) <= 2
     assert SinkSpec.from_mapping({"path": "x", "repartition": True, "coalesceNum": 3}).shuffle_to_cap
+
+
+def test_kpi_base_path_from_session_setting(spark, sf001, work):
+    job = {"appName": "kpis", "transformMode": "custom", "transformName": "tlc_hvfhv_kpi",
+           "source": {"path": tables.table_path(sf001, "trips"), "format": "parquet"},
+           "extraSources": {"dimension": {"path": tables.table_path(sf001, "zones"), "format": "parquet"}},
+           "sink": {"path": f"{work}/main", "format": "parquet", "mode": "overwrite"}}
+    spark.conf.set("spark.etl.kpi.basePath", f"{work}/kpis")
+    try:
+        result = run_job(spark, job)
+    finally:
+        spark.conf.unset("spark.etl.kpi.basePath")
+    assert sorted(os.listdir(f"{work}/kpis")) == sorted(result.report.outputs_written)
+    assert spark.read.parquet(f"{work}/main").count() == result.main.count()
