@@ -42,3 +42,10 @@ def test_kpis_aggregate_partially_before_the_shuffle(spark, sf001):
 def test_top_k_uses_a_group_limit(spark, sf001):
     p = plan(catalog.top_growth_products_per_month(spark, sf001))
     assert "WindowGroupLimit" in p
+
+
+def test_quarantine_filter_does_not_repeat_the_parse(spark, sf001):
+    p = plan(catalog.feed_quarantine(spark, sf001))
+    filters = [line for line in p.splitlines() if line.startswith("Condition :")]
+    assert filters and not any("from_json" in f or "from_csv" in f for f in filters)
+    assert p.count("Generate") >= 1
