@@ -42,8 +42,9 @@ def random_walk_scores(edges: DataFrame, iterations: int = 20, damping: float =
     sinks = materialize(nodes.join(out, nodes["id"] == out["src"], "left_anti"))
     scores = materialize(nodes.withColumn("score", F.lit(1.0 / n)))
     base = (1.0 - damping) / n
+    has_sinks = not sinks.isEmpty()
     for _ in range(iterations):
-        dangling = sinks.join(scores, "id").agg(F.sum("score")).first()[0] or 0.0
+        dangling = (sinks.join(scores, "id").agg(F.sum("score")).first()[0] or 0.0) if has_sinks else 0.0
         contrib = (trans.join(scores, trans["src"] == scores["id"])
                    .groupBy("dst").agg(F.sum(F.col("p") * F.col("score")).alias("c")))
         nxt = nodes.join(contrib, nodes["id"] == contrib["dst"], "left").select(
