@@ -213,3 +213,13 @@ def test_kpi_base_path_from_session_setting(spark, sf001, work):
         spark.conf.unset("spark.etl.kpi.basePath")
     assert sorted(os.listdir(f"{work}/kpis")) == sorted(result.report.outputs_written)
     assert spark.read.parquet(f"{work}/main").count() == result.main.count()
+
+
+def test_parquet_reader_options_pass_through(spark, work):
+    from kpiflow.sources.readers import SourceSpec, read_source
+    spark.createDataFrame([(1, "a")], "id int, x string").write.parquet(f"{work}/m/part=1")
+    spark.createDataFrame([(2, 5.0)], "id int, y double").write.parquet(f"{work}/m/part=2")
+    merged = read_source(spark, SourceSpec(f"{work}/m", "parquet", {"mergeSchema": "true"}))
+    assert {"id", "x", "y", "part"} <= set(merged.columns)
+    plain = read_source(spark, SourceSpec(f"{work}/m", "PARQUET", {"mergeSchema": "false"}))
+    assert not {"x", "y"} <= set(plain.columns)
