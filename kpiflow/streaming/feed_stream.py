@@ -8,6 +8,10 @@ overwrites only its own ``batch_id=<n>`` partition, so a batch replayed after a
 crash (Spark re-runs the last uncommitted batch with the same id and the same
 files) replaces its earlier partial output: every line lands exactly once.
 
+Every job runs to the end of the available files by default
+(``available_now=True``); with ``available_now=False`` it keeps running, on a
+``trigger_interval`` such as ``"1 minute"`` when one is given.
+
 Running aggregates use ``update`` mode: each batch emits the groups it changed,
 and the current table is the latest emitted row per key across batches
 (``read_latest``). State is bounded by a watermark where the key is a time window.
@@ -71,7 +75,8 @@ def _start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint:
 
 def ingest_feed(spark: SparkSession, landing_dir: str, trips_path: str, dead_letter_path: str,
                 checkpoint: str, max_files_per_trigger: int | None = None,
-                available_now: bool = True) -> StreamingQuery:
+                available_now: bool = True,
+                trigger_interval: str | None = None) -> StreamingQuery:
     """Parses arriving lines; valid trips go to ``trips_path``, every other line to the dead letter.
 
     A line is valid when it parses and passes the three trip checks. The dead
@@ -93,7 +98,7 @@ def ingest_feed(spark: SparkSession, landing_dir: str, trips_path: str, dead_let
         finally:
             batch.unpersist()
 
-    return _start(staged, handle, checkpoint, "append", available_now)
+    return _start(staged, handle, checkpoint, "append", available_now, trigger_interval)
 
 
 def valid_lines(stream: DataFrame) -> DataFrame:
@@ -102,7 +107,8 @@ def valid_lines(stream: DataFrame) -> DataFrame:
 
 
 def zone_trip_counts(spark: SparkSession, landing_dir: str, zones: DataFrame, out_path: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None, available_now: bool = True,
+                trigger_interval: str | None = None) -> StreamingQuery:
     """Running valid trips per pickup (Borough, Zone); the lookup is a static, size-checked broadcast."""
     v = valid_lines(feed_stream(spark, landing_dir, max_files_per_trigger))
     z = zones.select("LocationID", "Borough", "Zone")
@@ -113,12 +119,13 @@ def zone_trip_counts(spark: SparkSession, landing_dir: str, zones: DataFrame, ou
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, out_path, batch_id)
 
-    return _start(counts, handle, checkpoint, "update", available_now)
+    return _start(counts, handle, checkpoint, "update", available_now, trigger_interval)
 
 
 def hourly_reject_rate(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
                        alert_threshold_pct: float = 1.0, watermark: str = "2 hours",
-                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None, available_now: bool = True,
+                trigger_interval: str | None = None) -> StreamingQuery:
     """Per UTC arrival hour: lines, malformed lines, rejected lines and the reject rate.
 
     The watermark bounds the state to recent hours: a line arriving more than
@@ -139,7 +146,7 @@ def hourly_reject_rate(spark: SparkSession, landing_dir: str, out_path: str, che
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, out_path, batch_id)
 
-    return _start(out, handle, checkpoint, "update", available_now)
+    return _start(out, handle, checkpoint, "update", available_now, trigger_interval)
 
 
 def late_cutoff(pickup_ts, lateness_days: int):
@@ -150,7 +157,8 @@ def late_cutoff(pickup_ts, lateness_days: int):
 
 def daily_pay_with_lateness(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
                             lateness_days: int = 2, max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                trigger_interval: str | None = None) -> StreamingQuery:
     """Daily driver pay against fare from valid feed trips, dropping lines that arrive too late.
 
     A line counts only when it arrives before the end of its UTC pickup day plus
@@ -172,11 +180,12 @@ def daily_pay_with_lateness(spark: SparkSession, landing_dir: str, out_path: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, out_path, batch_id)
 
-    return _start(out, handle, checkpoint, "update", available_now)
+    return _start(out, handle, checkpoint, "update", available_now, trigger_interval)
 
 
 def dedupe_feed(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
-                max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                max_files_per_trigger: int | None = None, available_now: bool = True,
+                trigger_interval: str | None = None) -> StreamingQuery:
     """Running collapse of re-sent lines: per distinct (fmt, line), the earliest copy and the copy count.
 
     The state holds one small row per distinct line (the earliest arrival and a
@@ -192,4 +201,4 @@ def dedupe_feed(spark: SparkSession, landing_dir: str, out_path: str, checkpoint
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, out_path, batch_id)
 
-    return _start(out, handle, checkpoint, "update", available_now)
+    return _start(out, handle, checkpoint, "update", available_now, trigger_interval)

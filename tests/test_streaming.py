@@ -102,3 +102,16 @@ def test_streaming_dedupe_equals_batch(spark, sf001, streamed):
     got = streams.read_latest(spark, f"{streamed}/dedupe", ["fmt", "line"]).select(
         "line_id", "arrived_at", "fmt", "line", "copies")
     assert not diff_rows(spark_rows(got), spark_rows(catalog.feed_dedupe_resent_lines(spark, sf001)))
+
+
+def test_continuous_trigger(spark, sf0001, scratch):
+    work = os.path.join(scratch, "streams", uuid.uuid4().hex[:8])
+    land(spark, sf0001, f"{work}/landing", 0, PARTS)
+    q = streams.ingest_feed(spark, f"{work}/landing/slice_*", f"{work}/trips", f"{work}/dlq", f"{work}/ck",
+                            available_now=False, trigger_interval="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    got = streams.read_batches(spark, f"{work}/trips")
+    assert not diff_rows(spark_rows(got), spark_rows(catalog.valid_feed_trips(spark, sf0001)))
