@@ -49,3 +49,22 @@ def test_range_buckets_give_the_same_table(spark, sf0001, scratch):
     merge_feed_in_batches(spark, feed, path, "quarter", range_width=1000, repeat_last=True)
     one = feed_ops.merge_output(feed_ops.upsert_feed(None, feed_ops.feed_records(feed)))
     assert not diff_rows(spark_rows(read_merged_trips(spark, path)), spark_rows(one))
+
+
+def test_monthly_runs_own_their_folders(spark, sf0001, scratch):
+    from kpiflow.plans.kpi_job import run_monthly_batch
+    trips, zones = tables.trips(spark, sf0001), tables.zones(spark, sf0001)
+    months = [str(m) for m in batch_months(trips)]
+    a, b = months[-2], months[-1]
+    base = fresh(scratch, "monthly")
+    first = run_monthly_batch(trips, zones, a, base)
+    run_monthly_batch(trips, zones, b, base)
+    b_dir = os.path.join(base, f"batch_month={b}")
+    before = sorted((p, os.path.getmtime(os.path.join(r, p))) for r, _, fs in os.walk(b_dir) for p in fs)
+    again = run_monthly_batch(trips, zones, a, base)
+    after = sorted((p, os.path.getmtime(os.path.join(r, p))) for r, _, fs in os.walk(b_dir) for p in fs)
+    assert before == after
+    assert again.quality == first.quality
+    if first.dead_letter_written:
+        stored = spark.read.parquet(os.path.join(base, f"batch_month={a}", "dead_letter"))
+        assert stored.count() == first.quality["rejected_rows"]
