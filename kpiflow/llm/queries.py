@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from kpiflow.llm import storage
 from kpiflow.llm.decontaminate import decontaminate
 from kpiflow.llm.packing import pack
+from kpiflow.llm.secrets import scan_versions
+from kpiflow.llm.sharding import shard_by_bytes
 from kpiflow.llm.token_files import read_token_files, write_token_files
+from kpiflow.llm.toxicity import learn_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +42,39 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document with its training sequence."""
     return pack(_table(spark, folder, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, scanned through a new ledger; ``spans`` lists kind:start:end."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = scan_versions(docs, storage.new_folder(spark, "ledger")).select("doc_id", "secrets")
+
+    def joined(spans):
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def of(*kinds: str):
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    return found.select("doc_id", *(F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in ("assign", "access", "hex")),
+                        F.sha2(joined(of("assign", "access", "hex")), 256).alias("base_sha256"),
+                        joined(F.col("secrets")).alias("spans"))
+
+
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of nearly equal bytes."""
+    return shard_by_bytes(_table(spark, folder, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _fold(folds: int = 5):
+    """Fold of a document, from the CRC-32 of its id as text."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the labels of fold 0."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = learn_toxicity(docs, _table(spark, folder, "labels").filter(_fold() != 0))
+    score = F.col("toxicity.score")
+    return score_toxicity(docs, model).select("doc_id", (_fold() == 0).alias("held_out"), score.alias("score"),
+                                              (score >= 0.5).cast("int").alias("predicted"))
