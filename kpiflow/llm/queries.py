@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kpiflow.llm import storage
 from kpiflow.llm.decontaminate import decontaminate
+from kpiflow.llm.jaccard_join import join_similar
 from kpiflow.llm.packing import pack
 from kpiflow.llm.secrets import scan_versions
 from kpiflow.llm.sharding import shard_by_bytes
@@ -78,3 +79,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     score = F.col("toxicity.score")
     return score_toxicity(docs, model).select("doc_id", (_fold() == 0).alias("held_out"), score.alias("score"),
                                               (score >= 0.5).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by links of at least 85 % shared four-word shingles."""
+    return join_similar(_table(spark, folder, "documents"))

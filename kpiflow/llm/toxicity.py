@@ -218,7 +218,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id"
 
     met = rows.filter("toxic = 1").select("text").mapInArrow(candidates, "terms binary").collect()  # part of the sample
     chosen = _cover([np.frombuffer(r[0], np.uint64) for r in met], hashes)
-    model = ToxicityModel(hashes[chosen], (toxic[chosen] + 0.5) / (toxic[chosen] + other[chosen] + 1.0), PRIOR)
+    model = ToxicityModel(hashes[chosen], toxic[chosen] / (toxic[chosen] + other[chosen] + 6.0), PRIOR)
 
     seen = score_toxicity(rows, model).select("toxic", "toxicity.strengths").toPandas()  # the sample, six numbers a row
     if len(seen):
@@ -226,7 +226,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id"
     return model
 
 
-def _fit(features: np.ndarray, toxic: np.ndarray, pull: float = 1.0) -> np.ndarray:
+def _fit(features: np.ndarray, toxic: np.ndarray, pull: float = 0.1) -> np.ndarray:
     """Logistic regression by Newton steps, drawn towards the weights set beforehand."""
     kinds = PRIOR.copy()
     for _ in range(30):
