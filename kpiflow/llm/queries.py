@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from kpiflow.llm import storage
 from kpiflow.llm.decontaminate import decontaminate
+from kpiflow.llm.embedding_links import link_embeddings
 from kpiflow.llm.jaccard_join import join_similar
+from kpiflow.llm.language_model import score_texts
 from kpiflow.llm.packing import pack
 from kpiflow.llm.secrets import scan_versions
 from kpiflow.llm.sharding import shard_by_bytes
@@ -84,3 +86,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by links of at least 85 % shared four-word shingles."""
     return join_similar(_table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its near duplicates counted, its group, and whether it stands for the group."""
+    return link_embeddings(_table(spark, folder, "embeddings")).select(
+        "vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every text under a bigram model learned from all documents outside fold 1."""
+    docs = _table(spark, folder, "documents").withColumn("train", _fold() != 1)
+    return score_texts(docs, "train").select(
+        "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

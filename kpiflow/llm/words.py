@@ -19,7 +19,7 @@ STEP_BYTES = 4_000_000
 _CHUNK = 1 << 18
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit word."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -28,7 +28,7 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_VALUE = _mixed((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _BASE)
+_VALUE = mixed((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _BASE)
 _VALUE[ord("A"):ord("Z") + 1] = _VALUE[ord("a"):ord("z") + 1]
 
 #: Bytes of words that white space separates.
@@ -96,7 +96,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         first = starts[i:j] - low
         out[i:j] = (sums[ends[i:j] - low] - sums[first]) * inverse[first]
         i = j
-    return _mixed(out)
+    return mixed(out)
 
 
 def ngram_hashes(hashes: np.ndarray, firsts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +107,7 @@ def ngram_hashes(hashes: np.ndarray, firsts: np.ndarray, n: int) -> tuple[np.nda
     out = np.zeros(len(at), np.uint64)
     for k in range(n):
         out = out * _BASE + hashes[at + k]
-    return _mixed(out), runs
+    return mixed(out), runs
 
 
 def steps(column: pa.Array, size: int = STEP_BYTES) -> Iterator[tuple[int, int]]:
