@@ -53,8 +53,8 @@ def packed(block: int, places: np.ndarray, counts: np.ndarray, whole: int = 0) -
     names, counts = places.astype("<u8") if whole else (places & _LOW).astype("<u4"), counts.astype("<u4")
     return pa.RecordBatch.from_pydict({
         "bucket": buckets.astype(np.int64), "block": np.full(len(buckets), block),
-        "items": [names[a:b].tobytes() for a, b in zip(bounds, bounds[1:])],
-        "counts": [counts[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]})
+        "items": pa.array([names[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
+        "counts": pa.array([counts[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())})
 
 
 def summed(items: list[bytes], counts: list[bytes], whole: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
