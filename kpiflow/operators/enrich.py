@@ -25,13 +25,11 @@ def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 
 # A key holding more than this share of the fact rows is salted in a shuffle join.
 HOT_KEY_SHARE = 0.01
-# At most this many hot keys are salted (the hottest first); the rest join unsalted.
-MAX_HOT_KEYS = 256
 SALTS = 32
 
 
-def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE, limit: int = MAX_HOT_KEYS) -> list:
-    """Keys carrying more than ``share`` of the rows; at most ``limit`` of them, hottest first.
+def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Keys carrying more than ``share`` of the rows; there are at most 1/share of them.
 
     One partially aggregated count per key; only keys above the share (at most
     1/share of them) reach the driver.
@@ -40,7 +38,7 @@ def hot_keys(fact: DataFrame, key: str, share: float = HOT_KEY_SHARE, limit: int
     total = counts.agg(F.sum("_n")).first()[0] or 0
     if total == 0:
         return []
-    hot = counts.filter(F.col("_n") > F.lit(share * total)).orderBy(F.desc("_n")).limit(limit)
+    hot = counts.filter(F.col("_n") > F.lit(share * total))
     return [r[0] for r in hot.collect()]
 
 
@@ -52,10 +50,9 @@ def salted_left_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: st
     retry; a dimension row of a hot key is copied once per salt, any other row
     once with salt 0. Results equal the plain left join.
     """
-    if not keys:
-        return fact.join(dim, fact[fact_key] == dim[dim_key], "left")
-    hot = F.lit(keys)
-    f_salt = F.when(F.array_contains(hot, F.col(fact_key)),
+    hot = F.lit(keys) if keys else F.array().cast("array<bigint>")
+    # NULL keys match nothing, so they are spread without copying any dimension row
+    f_salt = F.when(F.col(fact_key).isNull() | F.array_contains(hot, F.col(fact_key)),
                     F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salts))).otherwise(F.lit(0))
     f = fact.withColumn("__salt", f_salt.cast("int"))
     d_salts = F.when(F.array_contains(hot, F.col(dim_key)), F.sequence(F.lit(0), F.lit(salts - 1))) \

@@ -28,13 +28,16 @@ _TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in FIELD_NAM
                             + [T.StructField(_CORRUPT, T.StringType())])
 _CSV_DDL = ", ".join(f"`{n}` STRING" for n in FIELD_NAMES)
 # A UTC time: date, blank or T, time, optional fraction (microseconds kept), optional Z.
-_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)\d*Z?$"
+_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):([0-5]\d(?:\.\d+)?)Z?$"
 # The seconds of an accepted time, with at most six fraction digits.
 _SECONDS_PATTERN = r"^.{17}(\d{2}(?:\.\d{1,6})?)"
 # A double-quoted CSV field, with "" as an escaped quote inside it. Written as an
 # unrolled loop (no alternation under a repetition) so long fields cannot exhaust the regex stack.
 _QUOTED_FIELD = r'"[^"]*(?:""[^"]*)*"'
 
+# Text holding a number: decimal, with an optional exponent, or one of the special values.
+_NUMBER = r"^\s*[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN|Infinity)\s*$"
+
 REASON_MALFORMED = "malformed"
 REASON_BAD_VALUE = "bad_value"
 
@@ -55,10 +58,14 @@ def parse_utc_time(text: Column) -> Column:
     return F.when(ok, ts)
 
 
+def _to_double(text: Column) -> Column:
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
 def _to_long(text: Column) -> Column:
-    as_double = text.try_cast("double")
+    as_double = _to_double(text)
     integral = (as_double == F.floor(as_double)) & (F.abs(as_double) < 9.0e18)
-    return F.coalesce(text.try_cast("bigint"), F.when(integral, as_double.cast("bigint")))
+    return F.coalesce(F.when(text.rlike(_NUMBER), text.try_cast("bigint")), F.when(integral, as_double.cast("bigint")))
 
 
 def _convert(text: Column, dtype: T.DataType) -> Column:
@@ -67,9 +74,9 @@ def _convert(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.LongType):
         return _to_long(text)
     if isinstance(dtype, T.DoubleType):
-        return text.try_cast("double")
+        return _to_double(text)
     if isinstance(dtype, T.TimestampType):
-        return parse_utc_time(F.trim(text))
+        return parse_utc_time(text)
     raise TypeError(f"no conversion for {dtype}")
 
 
@@ -90,15 +97,18 @@ def parse_feed(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
     keep = list(feed.columns) if keep_raw else ["line_id"]
     parsed = feed.select(
         *feed.columns,
-        F.when(is_json, F.from_json(line, _TEXT_SCHEMA,
-                                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})).alias("_j"),
+        F.when(is_json, F.from_json(line, _TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
+                                                        "allowSingleQuotes": "false"})).alias("_j"),
         F.when(is_csv, F.from_csv(line, _CSV_DDL, {"escape": '"', "quote": '"', "mode": "PERMISSIVE"})).alias("_c"),
-        F.when(is_csv, F.size(F.split(F.regexp_replace(line, _QUOTED_FIELD, ""), ",", -1))).alias("_n"),
-        F.when(is_json, F.trim(line)).alias("_t"),
+        F.when(is_csv, F.regexp_replace(line, _QUOTED_FIELD, "")).alias("_u"),
+        # the JSON parser stops at the end of the first object; inside an array, more text is an error
+        F.when(is_json, F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))).alias("_o"),
+        F.when(is_json, F.regexp_replace(line, r"^\s+|\s+$", "")).alias("_t"),
     )
     json_ok = (F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
-               & F.col("_t").startswith("{") & F.col("_t").endswith("}"))
-    csv_ok = F.col("_n") == len(FIELD_NAMES)
+               & (F.col("_o") == 1) & F.col("_t").startswith("{") & F.col("_t").endswith("}"))
+    # what is left of a field that begins with a quote was never closed
+    csv_ok = (F.size(F.split("_u", ",", -1)) == len(FIELD_NAMES)) & ~F.col("_u").rlike(r'(^|,)\s*"')
     ok = F.coalesce((is_json & json_ok) | (is_csv & csv_ok), F.lit(False))
     texts = parsed.select(
         *feed.columns, ok.alias("parse_ok"),
@@ -112,7 +122,7 @@ def parse_feed(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
     for f in FEED_FIELDS.fields:
         if not isinstance(f.dataType, T.StringType):
             txt = F.col(f"_t_{f.name}")
-            bad = bad | (txt.isNotNull() & (F.trim(txt) != F.lit("")) & F.col(f.name).isNull())
+            bad = bad | (txt.isNotNull() & (txt != F.lit("")) & F.col(f.name).isNull())
     record = F.struct(F.col("parse_ok"), *[F.col(n) for n in FIELD_NAMES],
                       (F.col("parse_ok") & F.coalesce(bad, F.lit(False))).alias("bad_value"))
     # A one-element inline is a generator: later filters on the parsed fields stay

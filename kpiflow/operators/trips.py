@@ -108,8 +108,8 @@ def _finish_avg_wait(a: DataFrame) -> DataFrame:
         "Borough", "avg_wait_minutes", F.col("wait_trips").alias("trip_count"))
 
 
-def _pay_vs_fare_columns(a: DataFrame) -> DataFrame:
-    return a.select("trip_date", "total_driver_pay", "total_passenger_fare",
+def _pay_vs_fare_columns(a: DataFrame, *keys: str) -> DataFrame:
+    return a.select(*keys, "trip_date", "total_driver_pay", "total_passenger_fare",
                     F.col("trips").alias("trip_count"), driver_share().alias("driver_share_pct"))
 
 
@@ -117,10 +117,10 @@ def _finish_pay_vs_fare(a: DataFrame) -> DataFrame:
     return _pay_vs_fare_columns(a).orderBy(F.asc_nulls_first("trip_date"))
 
 
-def daily_pay_vs_fare_rows(enriched: DataFrame) -> DataFrame:
-    """Daily pay-versus-fare rows without the final sort, for partitioned writes."""
-    return _pay_vs_fare_columns(with_measures(enriched).groupBy("trip_date").agg(
-        *_aggs(["total_driver_pay", "total_passenger_fare", "trips"])))
+def daily_pay_vs_fare_rows(enriched: DataFrame, *keys: str) -> DataFrame:
+    """Daily pay-versus-fare rows, also split by ``keys``, without the final sort, for partitioned writes."""
+    return _pay_vs_fare_columns(with_measures(enriched).groupBy(*keys, "trip_date").agg(
+        *_aggs(["total_driver_pay", "total_passenger_fare", "trips"])), *keys)
 
 
 def _finish_avg_speed(a: DataFrame) -> DataFrame:

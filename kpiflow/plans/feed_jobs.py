@@ -16,20 +16,19 @@ def quarantine_feed_lines(feed: DataFrame, path: str, mode: str = "overwrite") -
 
 
 def merge_feed_in_batches(spark: SparkSession, feed: DataFrame, table_path: str, unit: str = "month",
-                          buckets: int = 64, repeat_last: bool = False, range_width: int | None = None) -> list:
+                          buckets: int = 64, range_width: int | None = None) -> list:
     """Upserts the parsed feed into the keyed trip table one arrival period at a time, in order.
 
-    With ``repeat_last`` the final batch is applied twice, which must change nothing.
+    The table may exist already; applying a period again changes nothing.
     The feed is parsed once and materialized; each step then reads only its period.
     """
     recs = materialize(feed_records(feed).withColumn("_p", F.date_trunc(unit, "arrived_at")))
     periods = [r[0] for r in recs.select("_p").distinct().orderBy("_p").collect()]
-    steps = periods + (periods[-1:] if repeat_last else [])
-    for i, p in enumerate(steps):
+    for p in periods:
         batch = recs.filter(F.col("_p") == F.lit(p)).drop("_p")
         upsert_by_key(spark, table_path, batch, "trip_id", ("arrived_at", "line_id"), buckets,
-                      table_exists=i > 0, range_width=range_width)
-    return steps
+                      range_width=range_width)
+    return periods
 
 
 def read_merged_trips(spark: SparkSession, table_path: str) -> DataFrame:

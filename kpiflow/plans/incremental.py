@@ -1,9 +1,8 @@
 """Incremental tables maintained batch by batch with dynamic partition overwrite.
 
-* ``apply_daily_kpi_batch``: the daily pay-versus-fare table, partitioned by
+* ``apply_daily_kpi_batches``: the daily pay-versus-fare table, partitioned by
   ``trip_month``. A monthly delivery may carry late trips of earlier months, so
-  a batch rebuilds exactly the months its rows touch (from every delivery up
-  to and including it) and replaces only those partitions. Deliveries are kept
+  a batch rebuilds exactly the months its rows touch and replaces only those partitions. Deliveries are kept
   as additive daily partial sums, so a batch reads only its own trips.
 * ``upsert_by_key``: a table keyed by ``trip_id`` and partitioned by a hash
   bucket of the key. A batch rewrites only the buckets it touches, merging old
@@ -16,14 +15,19 @@ its remaining steps again.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiflow.functions.expressions import ratio_percent
-from kpiflow.operators.enrich import fits_broadcast, join_dimension
+from kpiflow.operators.enrich import join_dimension
 from kpiflow.operators.feed import latest_by_key
 from kpiflow.operators.quality import filter_valid_rows
 from kpiflow.operators.trips import daily_pay_vs_fare_rows
+from kpiflow.plans.lineage import materialize
+from kpiflow.sources.readers import path_exists
 
 
 def batch_months(trips: DataFrame) -> list:
@@ -32,11 +36,11 @@ def batch_months(trips: DataFrame) -> list:
 
 
 def daily_partials(trips: DataFrame, zones: DataFrame | None, broadcast: bool | None = None) -> DataFrame:
-    """Additive daily sums of a set of trips: pay, fare and trip count per UTC pickup date."""
+    """Additive daily sums per delivery month: pay, fare and trip count per UTC pickup date."""
     valid = filter_valid_rows(trips)
     enriched = join_dimension(valid, zones, broadcast=broadcast) if zones is not None else valid
-    rows = daily_pay_vs_fare_rows(enriched)
-    return rows.select(F.trunc("trip_date", "month").alias("trip_month"), "trip_date", "total_driver_pay",
+    rows = daily_pay_vs_fare_rows(enriched, "batch_month")
+    return rows.select("batch_month", F.trunc("trip_date", "month").alias("trip_month"), "trip_date", "total_driver_pay",
                        "total_passenger_fare", "trip_count")
 
 
@@ -53,46 +57,40 @@ def partials_path(table_path: str) -> str:
     return f"{table_path.rstrip('/')}_partials"
 
 
-def apply_daily_kpi_batch(trips: DataFrame, zones: DataFrame | None, batch_month, table_path: str,
-                          broadcast: bool | None = None) -> None:
-    """Folds one delivery into the daily table, replacing only the month partitions it touches.
+def apply_daily_kpi_batches(trips: DataFrame, zones: DataFrame | None, months: list, table_path: str,
+                            broadcast: bool | None = None) -> None:
+    """Folds deliveries into the daily table, replacing only the month partitions they touch.
 
-    The delivery's rows are reduced to daily partial sums, stored under
+    The deliveries' rows are reduced in one pass to daily partial sums, stored under
     ``batch_month=<month>`` beside the table (a rerun replaces its own partials).
-    The touched months are then rebuilt from the partials of every delivery up to
-    this one; sums and counts are additive, so this equals recomputing those months
-    from all their trips, while reading only this delivery's rows and a small
-    partial table.
+    The months touched now, or by the partials these replace, are then rebuilt from
+    the partials of all deliveries; sums and counts are additive, so this equals
+    recomputing those months from all their trips.
     """
-    bm = F.lit(batch_month).cast("date")
-    part = daily_partials(trips.filter(F.col("batch_month") == bm), zones, broadcast).withColumn("batch_month", bm)
-    ppath = partials_path(table_path)
-    (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_month").parquet(ppath))
-    stored = trips.sparkSession.read.parquet(ppath)
-    touched = stored.filter(F.col("batch_month") == bm).select("trip_month").distinct()
-    scope = (stored.filter(F.col("batch_month") <= bm)
-             .join(F.broadcast(touched), "trip_month", "left_semi"))
-    (finish_daily(scope).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    spark, ppath = trips.sparkSession, partials_path(table_path)
+    chosen = F.col("batch_month").isin(months)
+    touched = None
+    if path_exists(spark, ppath):
+        # at most one row per calendar month
+        touched = materialize(spark.read.parquet(ppath).filter(chosen).select("trip_month").distinct())
+    (daily_partials(trips.filter(chosen), zones, broadcast).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_month").parquet(ppath))
+    stored = spark.read.parquet(ppath)
+    new = stored.filter(chosen).select("trip_month").distinct()
+    touched = new if touched is None else touched.unionByName(new).distinct()
+    (finish_daily(stored.join(touched, stored["trip_month"].eqNullSafe(touched["trip_month"]), "left_semi"))
+     .repartition("trip_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("trip_month").parquet(table_path))
 
 
 def run_daily_kpi_batches(trips: DataFrame, zones: DataFrame | None, table_path: str,
                           start_after=None, stop_after=None) -> list:
-    """Applies the deliveries in ascending order; ``start_after`` resumes after a stop.
-
-    The lookup's size is checked once for the whole run.
-    """
-    broadcast = fits_broadcast(zones) if zones is not None else None
-    done = []
-    for bm in batch_months(trips):
-        if start_after is not None and bm <= start_after:
-            continue
-        apply_daily_kpi_batch(trips, zones, bm, table_path, broadcast)
-        done.append(bm)
-        if stop_after is not None and bm >= stop_after:
-            break
-    return done
+    """Applies the deliveries after ``start_after`` up to ``stop_after`` in one pass; returns their months."""
+    months = [bm for bm in batch_months(trips) if bm is not None and (start_after is None or bm > start_after)
+              and (stop_after is None or bm <= stop_after)]
+    if months:
+        apply_daily_kpi_batches(trips, zones, months, table_path)
+    return months
 
 
 BUCKET_COL = "key_bucket"
@@ -110,23 +108,47 @@ def key_bucket(key: str, buckets: int, range_width: int | None = None):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("long")
 
 
+def _apply_step(spark: SparkSession, step: str, table_path: str) -> None:
+    (spark.read.parquet(step).repartition(BUCKET_COL).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(table_path))
+
+
+def finish_stopped_upserts(spark: SparkSession, table_path: str) -> int:
+    """Applies, in order, the steps that an earlier run stored but did not finish; returns their number."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}_steps")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    steps = sorted(f.getPath().toString() for f in files.listStatus(folder)) if files.exists(folder) else []
+    done = 0
+    for step in steps:
+        applied = spark._jvm.org.apache.hadoop.fs.Path(step, "_APPLIED")
+        if path_exists(spark, f"{step}/_SUCCESS") and not files.exists(applied):
+            _apply_step(spark, step, table_path)
+            files.create(applied).close()
+            done += 1
+    return done
+
+
 def upsert_by_key(spark: SparkSession, table_path: str, batch: DataFrame, key: str = "trip_id",
                   order: tuple[str, ...] = ("arrived_at", "line_id"), buckets: int = 64,
-                  table_exists: bool = True, range_width: int | None = None) -> None:
+                  range_width: int | None = None) -> None:
     """Merges ``batch`` into the bucketed table at ``table_path``; latest ``order`` wins per key.
 
     Only buckets present in the batch are read and rewritten. Size ``buckets``
     (or ``range_width``) so one bucket is a few hundred megabytes to a few gigabytes.
+    The merged buckets are stored beside the table before any of it is replaced,
+    so the next upsert completes one that stopped half-way. One writer at a time.
     """
+    finish_stopped_upserts(spark, table_path)
     staged = batch.withColumn(BUCKET_COL, key_bucket(key, buckets, range_width))
-    if table_exists:
-        current = spark.read.parquet(table_path)
+    if path_exists(spark, table_path):
         touched = staged.select(BUCKET_COL).distinct()
-        current = current.join(F.broadcast(touched), BUCKET_COL, "left_semi").select(*staged.columns)
+        current = spark.read.parquet(table_path).join(touched, BUCKET_COL, "left_semi").select(*staged.columns)
         staged = current.unionByName(staged)
-    merged = latest_by_key(staged, key, order)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COL).parquet(table_path))
+    step = f"{table_path.rstrip('/')}_steps/{time.time_ns():020d}-{uuid.uuid4().hex}"
+    latest_by_key(staged, key, order).write.parquet(step)
+    _apply_step(spark, step, table_path)
+    own = spark._jvm.org.apache.hadoop.fs.Path(step)
+    own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
 
 
 def read_keyed_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -24,7 +24,8 @@ from kpiflow.operators.quality import TRIP_CHECKS, filter_not_valid_rows, filter
 from kpiflow.operators.trips import KPI_NAMES, kpi_aggregate, kpi_tables_from_aggregate
 from kpiflow.plans.lineage import materialize
 from kpiflow.sources.schemas import TRIPS_SCHEMA, ZONES_SCHEMA, conform_types
-from kpiflow.sinks.writers import SinkError, SinkSpec, guard_overwrite, write_dead_letter, write_outputs, write_table
+from kpiflow.sinks.writers import (SinkError, SinkSpec, guard_overwrite, paths_overlap, same_path, write_dead_letter,
+                                   write_outputs, write_table)
 
 log = logging.getLogger(__name__)
 
@@ -87,41 +88,53 @@ def quarantine_trips(trips: DataFrame, dlq_path: str | None, run_id: str | None
 
 
 def write_kpi_tables(trips: DataFrame, zones: DataFrame | None, base_path: str | None,
-                     broadcast: bool | None = None, fail_after_outputs: int | None = None,
-                     plan: DataFrame | None = None) -> tuple[dict[str, DataFrame], list[str]]:
+                     broadcast: bool | None = None, plan: DataFrame | None = None,
+                     skip: tuple[str, ...] = ()) -> tuple[dict[str, DataFrame], list[str]]:
     """Computes the shared KPI aggregate once and writes the five tables, one file each.
 
     Returns the tables (read from the materialized aggregate) and the names written.
-    ``plan`` is an already built ``trip_kpi_plan`` for these inputs.
+    ``plan`` is an already built ``trip_kpi_plan`` for these inputs; tables named in ``skip`` are not written.
     """
     agg = materialize(plan if plan is not None else trip_kpi_plan(trips, zones, broadcast))
     tables = kpi_tables_from_aggregate(agg)
     written: list[str] = []
     if base_path:
-        for i, name in enumerate(KPI_NAMES):
-            if fail_after_outputs is not None and i >= fail_after_outputs:
-                raise RuntimeError(f"run stopped after {i} KPI tables")
+        for name in (n for n in KPI_NAMES if n not in skip):
             written += write_outputs({name: tables[name]}, base_path, max_files=1)
     return tables, written
 
 
+def check_targets(dlq_path: str | None, kpi_base_path: str | None, sink: SinkSpec | None) -> bool:
+    """Refuses outputs that would overwrite each other; true when the sink is the main KPI table's folder."""
+    tables = {n: f"{kpi_base_path.rstrip('/')}/{n}" for n in KPI_NAMES} if kpi_base_path else {}
+    same = sink is not None and MAIN_KPI in tables and same_path(sink.path, tables[MAIN_KPI])
+    named = [("the dead letter", dlq_path), *((f"table {n}", p) for n, p in tables.items() if not (same and n == MAIN_KPI)),
+             ("the sink", sink.path if sink else None)]
+    named = [(what, p) for what, p in named if p]
+    for i, (what, path) in enumerate(named):
+        for other, at in named[i + 1:]:
+            if paths_overlap(path, at):
+                raise SinkError(f"{what} ({path!r}) and {other} ({at!r}) would overwrite each other")
+    return same
+
+
 def run_trip_kpi_job(trips: DataFrame, zones: DataFrame | None, *, dlq_path: str | None = None,
                      kpi_base_path: str | None = None, sink: SinkSpec | None = None,
                      run_id: str | None = None, alert_threshold_pct: float = 1.0,
                      strict_quarantine: bool = False, source_paths: tuple[str, ...] = (),
-                     broadcast: bool | None = None, fail_after_outputs: int | None = None,
-                     require_unique_zone_keys: bool = False) -> KpiJobReport:
+                     broadcast: bool | None = None, require_unique_zone_keys: bool = False) -> KpiJobReport:
     """Runs the deployed KPI job end to end.
 
     Text columns of the inputs are first cast to their declared types.
     ``run_id`` stores the rejects under ``run_id=<id>`` so a rerun replaces its
     own rows. ``strict_quarantine`` also quarantines rows with a NULL checked
-    value. ``fail_after_outputs`` stops the run after that many KPI tables, to
-    exercise restarts.
+    value. A sink that is exactly the folder of the main KPI table is written once;
+    any other overlap between the outputs is refused before the first write.
     """
     trips = conform_types(trips, TRIPS_SCHEMA)
     if zones is not None:
         zones = conform_types(zones, ZONES_SCHEMA)
+    sink_is_table = check_targets(dlq_path, kpi_base_path, sink)
     targets = [p for p in (dlq_path, kpi_base_path, sink.path if sink else None) if p]
     for t in targets:
         guard_overwrite(t, source_paths, "overwrite")
@@ -132,8 +145,8 @@ def run_trip_kpi_job(trips: DataFrame, zones: DataFrame | None, *, dlq_path: str
         raise ValueError("the zone lookup lists a LocationID more than once")
     plan = trip_kpi_plan(trips, zones, broadcast)
     q, dl = quarantine_trips(trips, dlq_path, run_id, strict_quarantine, alert_threshold_pct)
-    tables, written = write_kpi_tables(trips, zones, kpi_base_path, fail_after_outputs=fail_after_outputs,
-                                       plan=plan)
+    tables, written = write_kpi_tables(trips, zones, kpi_base_path, plan=plan,
+                                       skip=(MAIN_KPI,) if sink_is_table else ())
     main = tables[MAIN_KPI]
     if sink is not None:
         write_table(main, sink, source_paths)

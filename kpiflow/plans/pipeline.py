@@ -23,21 +23,25 @@ overwrite a source. ``run_job`` validates first, so an invalid job writes nothin
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiflow.operators.growth import revenue_yoy_growth
-from kpiflow.plans.kpi_job import KpiJobReport, run_trip_kpi_job, trip_kpi_tables
+from kpiflow.plans.kpi_job import KpiJobReport, check_targets, run_trip_kpi_job, trip_kpi_tables
 from kpiflow.sinks.writers import SinkError, SinkSpec, guard_overwrite, write_table
 from kpiflow.sources.readers import SourceError, SourceSpec, scan_named_sources
+from kpiflow.sources.schemas import MONTHLY_REVENUE_SCHEMA, conform_types
 
 log = logging.getLogger(__name__)
 
 MAIN_VIEW = "raw_data"
 # Session setting read for the KPI base folder when a description gives none.
 KPI_BASE_PATH_CONF = "spark.etl.kpi.basePath"
+# Held while a statement's views exist, so that two jobs never see each other's.
+_VIEWS = threading.Lock()
 TRANSFORM_MODES = ("sql", "custom")
 
 
@@ -78,7 +82,8 @@ def _revenue_yoy_transform(ctx: JobContext) -> TransformOutcome:
     if ctx.job is not None and ctx.job.dlq_path:
         log.warning("dlqPath is ignored by the revenue_yoy_growth transform")
     alignment = ctx.job.alignment if ctx.job is not None else "positional"
-    return TransformOutcome(main=revenue_yoy_growth(ctx.main, alignment=alignment))
+    main = conform_types(ctx.main, MONTHLY_REVENUE_SCHEMA)
+    return TransformOutcome(main=revenue_yoy_growth(main, alignment=alignment))
 
 
 # Registered whole-table transforms, by the name a job description uses.
@@ -128,7 +133,7 @@ def validate_job(m: Mapping) -> JobDescription:
             spec.normalized_format()
     except (SourceError, SinkError) as e:
         raise JobError(str(e)) from e
-    if MAIN_VIEW in extras:
+    if MAIN_VIEW in map(str.lower, extras):
         raise JobError(f"an extra source may not be named {MAIN_VIEW!r}")
     sql = m.get("transformSQL")
     name = m.get("transformName")
@@ -144,6 +149,8 @@ def validate_job(m: Mapping) -> JobDescription:
                          dlq_path=m.get("dlqPath") or None, kpi_base_path=m.get("kpiBasePath") or None,
                          run_id=m.get("runId") or None, alignment=m.get("alignment", "positional"))
     try:
+        if name == "tlc_hvfhv_kpi":
+            check_targets(job.dlq_path, job.kpi_base_path, sink)
         guard_overwrite(sink.path, job.source_paths(), sink.mode)
         for side in (job.dlq_path, job.kpi_base_path):
             if side:
@@ -161,19 +168,25 @@ def transform_sql(spark: SparkSession, main: DataFrame, sql: str,
 
     The views exist only while the statement is analyzed; the returned plan is
     already resolved, so they are dropped again and never leak into the session.
+    Views of the caller that have the same names are put back.
     """
     extras = dict(extras or {})
-    if MAIN_VIEW in extras:
+    if MAIN_VIEW in map(str.lower, extras):
         raise JobError(f"an extra table may not be named {MAIN_VIEW!r}")
     views = {MAIN_VIEW: main, **extras}
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    try:
-        out = spark.sql(sql)
-        out.schema
-    finally:
-        for name in views:
-            spark.catalog.dropTempView(name)
+    with _VIEWS:
+        temporary = {t.name.lower() for t in spark.catalog.listTables() if t.isTemporary}
+        own = {name: spark.table(name) for name in views if name.lower() in temporary}
+        try:
+            for name, df in views.items():
+                df.createOrReplaceTempView(name)
+            out = spark.sql(sql)
+            out.schema
+        finally:
+            for name in views:
+                spark.catalog.dropTempView(name)
+            for name, df in own.items():
+                df.createOrReplaceTempView(name)
     return out
 
 

@@ -9,14 +9,18 @@ settings, so one job never changes another's behaviour.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from fnmatch import fnmatchcase
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAVE_MODES = ("overwrite", "append", "ignore", "errorifexists")
+# Formats that Spark writes, besides those of data sources given by their class name.
+SINK_FORMATS = ("parquet", "orc", "json", "csv", "text", "avro", "xml")
 _MODE_ALIASES = {"error": "errorifexists", "default": "errorifexists"}
 
 
@@ -33,22 +37,36 @@ def normalize_mode(mode: str) -> str:
 
 
 def _path_parts(path: str) -> tuple[str, tuple[str, ...]]:
-    """(scheme and authority, path components) with local paths made absolute."""
+    """(scheme and authority, path components); a path without a scheme belongs to the default file system."""
     u = urlparse(path)
-    if u.scheme in ("", "file"):
-        p = os.path.normpath(os.path.abspath(u.path if u.scheme else path))
-        return "file", tuple(x for x in p.split(os.sep) if x)
-    return f"{u.scheme}://{u.netloc}", tuple(x for x in u.path.split("/") if x and x != ".")
+    if not u.scheme:
+        return "", tuple(x for x in os.path.normpath(os.path.abspath(path)).split(os.sep) if x)
+    where = "file" if u.scheme == "file" else f"{u.scheme}://{u.netloc}"
+    return where, tuple(x for x in os.path.normpath(u.path).split("/") if x)
 
 
 def paths_overlap(a: str, b: str) -> bool:
-    """True when one path equals the other or lies inside it."""
+    """True when one path may equal the other or lie inside it.
+
+    Components may be patterns such as ``trips_*``. A path without a scheme can name
+    any file system, so it is compared by its components alone.
+    """
     sa, pa = _path_parts(a)
     sb, pb = _path_parts(b)
-    if sa != sb:
+    if sa and sb and sa != sb:
         return False
-    n = min(len(pa), len(pb))
-    return pa[:n] == pb[:n]
+    return all(x == y or _may_match(x, y) or _may_match(y, x) for x, y in zip(pa, pb))
+
+
+def _may_match(pattern: str, name: str) -> bool:
+    if "{" in pattern:  # alternatives: compare what comes before them
+        return name.startswith(re.split(r"[{*?\[]", pattern)[0])
+    return fnmatchcase(name, pattern)
+
+
+def same_path(a: str, b: str) -> bool:
+    """True when both name the same folder."""
+    return paths_overlap(a, b) and len(_path_parts(a)[1]) == len(_path_parts(b)[1])
 
 
 def guard_overwrite(target: str, sources: Iterable[str], mode: str) -> None:
@@ -90,8 +108,8 @@ class SinkSpec:
         if "path" not in m or not m["path"]:
             raise SinkError("a sink needs a non-empty 'path'")
         fmt = (m.get("format") or "parquet").strip().lower()
-        if not fmt:
-            raise SinkError("a sink needs a format")
+        if fmt not in SINK_FORMATS and "." not in fmt:
+            raise SinkError(f"unsupported sink format {fmt!r}; expected one of {SINK_FORMATS}")
         return cls(path=m["path"], format=fmt, mode=normalize_mode(m.get("mode", "errorifexists")),
                    max_files=int(m.get("coalesceNum", m.get("max_files", 1)) or 0),
                    partition_by=tuple(m.get("partitionBy", m.get("partition_by", ())) or ()),

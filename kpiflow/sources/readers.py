@@ -75,6 +75,12 @@ def scan_orc(spark: SparkSession, path: str, schema=None, **options) -> DataFram
     return read_source(spark, SourceSpec(path, "orc", options, schema))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark can reach."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def scan_named_sources(spark: SparkSession, main: SourceSpec,
                        extras: Mapping[str, SourceSpec] | None = None,
                        main_name: str = "raw_data") -> dict[str, DataFrame]:

@@ -123,18 +123,16 @@ def zone_trip_counts(spark: SparkSession, landing_dir: str, zones: DataFrame, ou
 
 
 def hourly_reject_rate(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
-                       alert_threshold_pct: float = 1.0, watermark: str = "2 hours",
+                       alert_threshold_pct: float = 1.0,
                        max_files_per_trigger: int | None = None, available_now: bool = True,
                 trigger_interval: str | None = None) -> StreamingQuery:
     """Per UTC arrival hour: lines, malformed lines, rejected lines and the reject rate.
 
-    The watermark bounds the state to recent hours: a line arriving more than
-    ``watermark`` behind the latest arrival already seen is dropped by Spark. The
-    feed lands in arrival order, so no line is that far behind.
+    The state is one row of counts per hour, small enough to keep for good, so a
+    line counts however late its file lands.
     """
     p = parse_feed(feed_stream(spark, landing_dir, max_files_per_trigger), keep_raw=True)
-    agg = (p.withWatermark("arrived_at", watermark)
-           .groupBy(F.window("arrived_at", "1 hour"))
+    agg = (p.groupBy(F.window("arrived_at", "1 hour"))
            .agg(F.count(F.lit(1)).alias("total_lines"),
                 F.count_if(~F.col("parse_ok")).alias("malformed_lines"),
                 F.count_if(F.col("parse_ok") & is_rejected()).alias("rejected_lines")))
@@ -162,14 +160,12 @@ def daily_pay_with_lateness(spark: SparkSession, landing_dir: str, out_path: str
     """Daily driver pay against fare from valid feed trips, dropping lines that arrive too late.
 
     A line counts only when it arrives before the end of its UTC pickup day plus
-    ``lateness_days``. That rule decides the result; the watermark on the pickup
-    time (one day longer than the rule allows) only bounds the state and never
-    drops a line the rule keeps, as long as lines arrive in order.
+    ``lateness_days``. That rule alone decides the result: the state is one row of
+    sums per day, so no watermark is needed that a wrong pickup time could push ahead.
     """
     v = valid_lines(feed_stream(spark, landing_dir, max_files_per_trigger))
     kept = v.filter(F.col("arrived_at") < late_cutoff(F.col("pickup_datetime"), lateness_days))
-    agg = (kept.withWatermark("pickup_datetime", f"{lateness_days + 2} days")
-           .groupBy(F.window("pickup_datetime", "1 day"))
+    agg = (kept.groupBy(F.window("pickup_datetime", "1 day"))
            .agg(F.sum("driver_pay").alias("total_driver_pay"),
                 F.sum("base_passenger_fare").alias("total_passenger_fare"),
                 F.count(F.lit(1)).alias("trip_count")))

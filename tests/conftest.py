@@ -64,15 +64,5 @@ def spark(scratch):
 
 @pytest.fixture(scope="session")
 def duck_sf001(sf001):
+    from frames import duck_for
     return duck_for(sf001)
-
-
-def duck_for(base: str):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in ("trips", "zones", "monthly_revenue", "trip_feed"):
-        path = os.path.join(base, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -7,6 +7,7 @@ compare exactly.
 from __future__ import annotations
 
 import math
+import os
 from datetime import date, datetime, timezone
 
 import pandas as pd
@@ -105,3 +106,14 @@ def ordered_rows(table) -> list[tuple]:
     """Rows of a pyarrow Table in their given order, normalized but not sorted."""
     cols = table.column_names
     return [tuple(_norm(r[c]) for c in cols) for r in table.to_pylist()]
+
+
+def duck_for(base: str):
+    import duckdb
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in ("trips", "zones", "monthly_revenue", "trip_feed"):
+        path = os.path.join(base, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con

@@ -38,7 +38,8 @@ def test_daily_table_resume_and_rerun(spark, sf0001, scratch):
 def test_keyed_merge_in_batches_equals_one_batch(spark, sf001, scratch):
     feed = tables.trip_feed(spark, sf001)
     path = fresh(scratch, "merge")
-    merge_feed_in_batches(spark, feed, path, "quarter", buckets=8, repeat_last=True)
+    merge_feed_in_batches(spark, feed, path, "quarter", buckets=8)
+    merge_feed_in_batches(spark, feed.filter("arrived_at >= '2021-10-01'"), path, "quarter", buckets=8)
     one = feed_ops.merge_output(feed_ops.upsert_feed(None, feed_ops.feed_records(feed)))
     assert not diff_rows(spark_rows(read_merged_trips(spark, path)), spark_rows(one))
 
@@ -46,7 +47,7 @@ def test_keyed_merge_in_batches_equals_one_batch(spark, sf001, scratch):
 def test_range_buckets_give_the_same_table(spark, sf0001, scratch):
     feed = tables.trip_feed(spark, sf0001)
     path = fresh(scratch, "merge_range")
-    merge_feed_in_batches(spark, feed, path, "quarter", range_width=1000, repeat_last=True)
+    merge_feed_in_batches(spark, feed, path, "quarter", range_width=1000)
     one = feed_ops.merge_output(feed_ops.upsert_feed(None, feed_ops.feed_records(feed)))
     assert not diff_rows(spark_rows(read_merged_trips(spark, path)), spark_rows(one))
 

@@ -7,10 +7,10 @@ import uuid
 
 import pytest
 
-from kpiflow.plans import tables
+from kpiflow.plans import kpi_job, tables
 from kpiflow.plans.kpi_job import quarantine_trips, run_trip_kpi_job
 from kpiflow.plans.pipeline import JobError, run_job, transform_sql, validate_job
-from kpiflow.sinks.writers import SinkError, SinkSpec, cap_files, paths_overlap, write_table
+from kpiflow.sinks.writers import SinkError, SinkSpec, cap_files, paths_overlap, write_outputs, write_table
 from kpiflow.sources.readers import SourceError, SourceSpec, scan_named_sources
 
 
@@ -122,12 +122,20 @@ def test_dead_letter_rerun_and_empty_run(spark, sf001, work):
     assert not written and not os.path.exists(f"{work}/none")
 
 
-def test_rerun_after_failure_equals_clean_run(spark, sf001, work):
+def test_rerun_after_failure_equals_clean_run(spark, sf001, work, monkeypatch):
     trips, zones = tables.trips(spark, sf001), tables.zones(spark, sf001)
     clean = run_trip_kpi_job(trips, zones, dlq_path=f"{work}/c_dlq", kpi_base_path=f"{work}/c_kpi", run_id="r1")
-    with pytest.raises(RuntimeError):
-        run_trip_kpi_job(trips, zones, dlq_path=f"{work}/d_dlq", kpi_base_path=f"{work}/d_kpi", run_id="r1",
-                         fail_after_outputs=2)
+    written = []
+
+    def stop_after_two(tables, *args, **kwargs):
+        if len(written) == 2:
+            raise RuntimeError("stopped")
+        written.extend(tables)
+        return write_outputs(tables, *args, **kwargs)
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(kpi_job, "write_outputs", stop_after_two)
+        run_trip_kpi_job(trips, zones, dlq_path=f"{work}/d_dlq", kpi_base_path=f"{work}/d_kpi", run_id="r1")
     run_trip_kpi_job(trips, zones, dlq_path=f"{work}/d_dlq", kpi_base_path=f"{work}/d_kpi", run_id="r1")
     for name in clean.outputs_written:
         a = spark.read.parquet(f"{work}/c_kpi/{name}")

@@ -9,8 +9,7 @@ import os
 
 import pytest
 
-from conftest import duck_for
-from frames import diff_rows, duck_rows, spark_rows
+from frames import diff_rows, duck_for, duck_rows, spark_rows
 from kpiflow.plans import catalog
 
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))), "kpiflow", "plans", "sql")
