@@ -14,6 +14,7 @@ from kpiflow.llm import storage
 from kpiflow.llm.decontaminate import decontaminate
 from kpiflow.llm.jaccard_join import join_similar
 from kpiflow.llm.packing import pack
+from kpiflow.llm.queries import fold
 from kpiflow.llm.secrets import redacted, scan_versions
 from kpiflow.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -23,8 +24,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below one half."""
-    model = learn_toxicity(docs, _table(spark, sf_dir, "labels"))
+    """Documents whose toxicity score is below one half.
+
+    The labels of fold 0 stay unseen, so that they can tell how well the filter works.
+    """
+    model = learn_toxicity(docs, _table(spark, sf_dir, "labels").filter(fold() != 0))
     return score_toxicity(docs, model).filter(F.col("toxicity.score") < 0.5).select(docs.columns)
 
 

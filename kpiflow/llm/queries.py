@@ -6,7 +6,7 @@ row per document, piece or vector with the figures that let results be compared
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiflow.llm import storage
@@ -17,6 +17,7 @@ from kpiflow.llm.language_model import score_texts
 from kpiflow.llm.packing import pack
 from kpiflow.llm.secrets import scan_versions
 from kpiflow.llm.sharding import shard_by_bytes
+from kpiflow.llm.token_counts import context_totals, length_histogram
 from kpiflow.llm.token_files import read_token_files, write_token_files
 from kpiflow.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -69,7 +70,7 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
-def _fold(folds: int = 5):
+def fold(folds: int = 5) -> Column:
     """Fold of a document, from the CRC-32 of its id as text."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % folds
 
@@ -77,9 +78,9 @@ def _fold(folds: int = 5):
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the labels of fold 0."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    model = learn_toxicity(docs, _table(spark, folder, "labels").filter(_fold() != 0))
+    model = learn_toxicity(docs, _table(spark, folder, "labels").filter(fold() != 0))
     score = F.col("toxicity.score")
-    return score_toxicity(docs, model).select("doc_id", (_fold() == 0).alias("held_out"), score.alias("score"),
+    return score_toxicity(docs, model).select("doc_id", (fold() == 0).alias("held_out"), score.alias("score"),
                                               (score >= 0.5).cast("int").alias("predicted"))
 
 
@@ -96,6 +97,11 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every text under a bigram model learned from all documents outside fold 1."""
-    docs = _table(spark, folder, "documents").withColumn("train", _fold() != 1)
+    docs = _table(spark, folder, "documents").withColumn("train", fold() != 1)
     return score_texts(docs, "train").select(
         "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens of the whole corpus for every context limit."""
+    return context_totals(length_histogram(_table(spark, folder, "documents")))
