@@ -104,4 +104,4 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens of the whole corpus for every context limit."""
-    return context_totals(length_histogram(_table(spark, folder, "documents")))
+    return context_totals(storage.stored(length_histogram(_table(spark, folder, "documents")), "lengths"))

@@ -45,13 +45,13 @@ def context_totals(histogram: DataFrame) -> DataFrame:
     rows = histogram.withColumn("span", F.floor(F.col("length") / SPAN)).withColumn("tokens", F.col("length") * F.col("n_docs"))
     later = Window.orderBy(F.desc("span"))  # one row per span of lengths
     spans = rows.groupBy("span").agg(F.sum("n_docs").alias("d"), F.sum("tokens").alias("t"))
-    spans = spans.select("span", (F.sum("d").over(later) - F.col("d")).alias("d"), (F.sum("t").over(later) - F.col("t")).alias("t"))
-    whole = rows.agg(F.sum("n_docs").alias("all_docs"), F.sum("tokens").alias("total_tokens"))  # a single row
+    every = Window.partitionBy()
+    spans = spans.select("span", (F.sum("d").over(later) - F.col("d")).alias("d"), (F.sum("t").over(later) - F.col("t")).alias("t"),
+                         F.sum("d").over(every).alias("all_docs"), F.sum("t").over(every).alias("total_tokens"))
     longer = Window.partitionBy("span").orderBy(F.desc("length"))
     return (rows.join(F.broadcast(spans), "span")
             .withColumn("docs_beyond", F.col("d") + F.sum("n_docs").over(longer) - F.col("n_docs"))
             .withColumn("tokens_beyond", F.col("t") + F.sum("tokens").over(longer) - F.col("tokens"))
-            .join(F.broadcast(whole), F.lit(True))
             .select("length", "n_docs", "docs_beyond", "tokens_beyond", (F.col("all_docs") - F.col("docs_beyond")).alias("docs_within"),
                     "total_tokens", (F.col("total_tokens") - F.col("tokens_beyond") + F.col("length") * F.col("docs_beyond")).alias("kept_tokens")))
 
