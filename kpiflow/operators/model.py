@@ -18,14 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kpiflow.functions.expressions import utc_hour
+from kpiflow.operators.enrich import attach_columns
 
 LABEL = "base_passenger_fare"
 
 
-def fare_features(trips: DataFrame) -> DataFrame:
-    """Model inputs per trip; zone ids of NULL become 0, the unknown zone."""
+def fare_features(trips: DataFrame, *keep: str) -> DataFrame:
+    """Model inputs per trip, after the columns ``keep``; zone ids of NULL become 0, the unknown zone."""
     return trips.select(
-        "trip_id",
+        "trip_id", *keep,
         F.col("trip_miles").cast("double").alias("miles"),
         F.col("trip_time").cast("double").alias("seconds"),
         F.coalesce(F.col("PULocationID"), F.lit(0)).cast("double").alias("pu"),
@@ -58,17 +59,32 @@ def train_fare_model(train: DataFrame) -> PipelineModel:
     return fare_pipeline().fit(rows)
 
 
-def predict_fares(model: PipelineModel, trips: DataFrame) -> DataFrame:
-    """``trip_id`` and a finite, non-negative ``predicted_fare`` per input row."""
-    scored = model.transform(fare_features(trips))
+def predict_fares(model: PipelineModel, trips: DataFrame, *keep: str) -> DataFrame:
+    """``trip_id``, the columns ``keep`` and a finite, non-negative ``predicted_fare`` per input row."""
+    scored = model.transform(fare_features(trips, *keep))
     p = F.col("prediction")
     safe = F.when(finite(p), F.greatest(p, F.lit(0.0))).otherwise(F.lit(0.0))
-    return scored.select("trip_id", safe.alias("predicted_fare"))
+    return scored.select("trip_id", *keep, safe.alias("predicted_fare"))
 
 
-def fare_estimate(valid: DataFrame, split_at: str = "2021-07-01") -> DataFrame:
+def fare_estimate(valid: DataFrame, split_at: str = "2021-07-01", *keep: str) -> DataFrame:
     """Trains on valid trips picked up before ``split_at`` (UTC) and predicts for the rest."""
     cut = F.try_make_timestamp(*[F.lit(int(x)) for x in split_at.split("-")], F.lit(0), F.lit(0), F.lit(0),
                                F.lit("UTC"))
     model = train_fare_model(valid.filter(F.col("pickup_datetime") < cut))
-    return predict_fares(model, valid.filter(F.col("pickup_datetime") >= cut))
+    return predict_fares(model, valid.filter(F.col("pickup_datetime") >= cut), *keep)
+
+
+def fare_errors_by_borough_pair(valid: DataFrame, zones: DataFrame, split_at: str = "2021-07-01") -> DataFrame:
+    """Size and direction of the fare estimate's error per pickup and drop-off borough, over later trips.
+
+    A zone key listed more than once counts a trip once.
+    """
+    once = zones.dropDuplicates(["LocationID"])
+    scored = fare_estimate(valid, split_at, "PULocationID", "DOLocationID", LABEL).filter(finite(F.col(LABEL)))
+    placed = attach_columns(scored, once, "PULocationID", "LocationID", {"Borough": "pu_borough"})
+    placed = attach_columns(placed, once, "DOLocationID", "LocationID", {"Borough": "do_borough"})
+    error = F.col("predicted_fare") - F.col(LABEL)
+    return placed.groupBy("pu_borough", "do_borough").agg(
+        F.count("*").alias("test_trips"), F.avg(LABEL).alias("mean_fare"),
+        F.avg(F.abs(error)).alias("mean_abs_error"), F.avg(error).alias("mean_error"))

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kpiflow.functions.expressions import (elapsed_minutes, flag_indicator, flag_is, in_range,
+from kpiflow.functions.expressions import (elapsed_minutes, flag_indicator, flag_is, growth_percent, in_range,
                                            ratio_percent, speed_mph, utc_date, utc_hour, utc_month)
 from kpiflow.operators.enrich import attach_columns
 
@@ -337,3 +337,23 @@ def zone_flow_matrix(valid: DataFrame) -> DataFrame:
     return valid.groupBy("PULocationID", "DOLocationID").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("trip_miles").alias("total_miles"),
         F.sum("base_passenger_fare").alias("total_fare"))
+
+
+def fare_restatement_by_month(valid: DataFrame) -> DataFrame:
+    """Trips, fares and driver pay per UTC pickup month as first reported and as they stand now.
+
+    First reported are rows of deliveries up to the pickup month itself. Rows with a NaN fare are left out.
+    """
+    rows = valid.filter(~F.isnan("base_passenger_fare")).withColumn("pickup_month", utc_month("pickup_datetime"))
+    in_time = F.col("batch_month") <= F.col("pickup_month")
+    pay = F.nanvl(F.col("driver_pay"), F.lit(None).cast("double"))
+
+    def total(amount: Column, kept: Column | None = None) -> Column:
+        return F.coalesce(F.sum(amount if kept is None else F.when(kept, amount)), F.lit(0.0))
+
+    fare = F.col("base_passenger_fare")
+    sums = rows.groupBy("pickup_month").agg(
+        F.count_if(in_time).alias("first_trips"), F.count("*").alias("final_trips"),
+        total(fare, in_time).alias("first_fare"), total(fare).alias("final_fare"),
+        total(pay, in_time).alias("first_driver_pay"), total(pay).alias("final_driver_pay"))
+    return sums.withColumn("fare_change_pct", growth_percent("final_fare", "first_fare"))

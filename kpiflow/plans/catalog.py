@@ -7,12 +7,14 @@ building blocks of the described jobs, usable on their own for ad-hoc reports.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiflow.functions import expressions as expr
 from kpiflow.operators import feed as feed_ops
-from kpiflow.operators import growth, quality, trips as trip_ops
+from kpiflow.operators import fleet, growth, quality, trips as trip_ops
 from kpiflow.operators.enrich import attach_columns, duplicate_keys, join_dimension
 from kpiflow.plans import tables
 from kpiflow.plans.kpi_job import trip_kpi_tables
@@ -145,6 +147,25 @@ def borough_flow_matrix(spark: SparkSession, base: str) -> DataFrame:
     return trip_ops.borough_flow_matrix(_valid(spark, base), tables.zones(spark, base))
 
 
+def fare_restatement_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return trip_ops.fare_restatement_by_month(_valid(spark, base))
+
+
+# Fleet planning.
+
+def peak_trips_in_progress(spark: SparkSession, base: str) -> DataFrame:
+    return fleet.peak_trips_in_progress(_valid(spark, base))
+
+
+def missed_shared_matches(spark: SparkSession, base: str) -> DataFrame:
+    return fleet.missed_shared_matches(_valid(spark, base))
+
+
+def demand_forecast_by_borough(spark: SparkSession, base: str) -> DataFrame:
+    """December 2021, the last month of the tables, from all days before it."""
+    return fleet.demand_forecast(_enriched(spark, base), date(2021, 12, 1), 31)
+
+
 # Revenue series.
 
 def revenue_yoy_growth(spark: SparkSession, base: str) -> DataFrame:
@@ -218,6 +239,11 @@ def fare_estimate_model(spark: SparkSession, base: str) -> DataFrame:
     return fare_estimate(_valid(spark, base))
 
 
+def fare_estimate_model_by_zone_pair(spark: SparkSession, base: str) -> DataFrame:
+    from kpiflow.operators.model import fare_errors_by_borough_pair
+    return fare_errors_by_borough_pair(_valid(spark, base), tables.zones(spark, base))
+
+
 # Transforms by SQL and by name.
 
 # Valid trips and fare revenue per pickup borough and company, written as user SQL over
