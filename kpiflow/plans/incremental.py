@@ -15,9 +15,6 @@ its remaining steps again.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +24,7 @@ from kpiflow.operators.feed import latest_by_key
 from kpiflow.operators.quality import filter_valid_rows
 from kpiflow.operators.trips import daily_pay_vs_fare_rows
 from kpiflow.plans.lineage import materialize
+from kpiflow.plans.partitions import finish_stopped_steps, replace_partitions, with_stored_partitions
 from kpiflow.sources.readers import path_exists
 
 
@@ -108,26 +106,6 @@ def key_bucket(key: str, buckets: int, range_width: int | None = None):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("long")
 
 
-def _apply_step(spark: SparkSession, step: str, table_path: str) -> None:
-    (spark.read.parquet(step).repartition(BUCKET_COL).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(table_path))
-
-
-def finish_stopped_upserts(spark: SparkSession, table_path: str) -> int:
-    """Applies, in order, the steps that an earlier run stored but did not finish; returns their number."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}_steps")
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    steps = sorted(f.getPath().toString() for f in files.listStatus(folder)) if files.exists(folder) else []
-    done = 0
-    for step in steps:
-        applied = spark._jvm.org.apache.hadoop.fs.Path(step, "_APPLIED")
-        if path_exists(spark, f"{step}/_SUCCESS") and not files.exists(applied):
-            _apply_step(spark, step, table_path)
-            files.create(applied).close()
-            done += 1
-    return done
-
-
 def upsert_by_key(spark: SparkSession, table_path: str, batch: DataFrame, key: str = "trip_id",
                   order: tuple[str, ...] = ("arrived_at", "line_id"), buckets: int = 64,
                   range_width: int | None = None) -> None:
@@ -138,17 +116,10 @@ def upsert_by_key(spark: SparkSession, table_path: str, batch: DataFrame, key: s
     The merged buckets are stored beside the table before any of it is replaced,
     so the next upsert completes one that stopped half-way. One writer at a time.
     """
-    finish_stopped_upserts(spark, table_path)
+    finish_stopped_steps(spark, table_path, BUCKET_COL)
     staged = batch.withColumn(BUCKET_COL, key_bucket(key, buckets, range_width))
-    if path_exists(spark, table_path):
-        touched = staged.select(BUCKET_COL).distinct()
-        current = spark.read.parquet(table_path).join(touched, BUCKET_COL, "left_semi").select(*staged.columns)
-        staged = current.unionByName(staged)
-    step = f"{table_path.rstrip('/')}_steps/{time.time_ns():020d}-{uuid.uuid4().hex}"
-    latest_by_key(staged, key, order).write.parquet(step)
-    _apply_step(spark, step, table_path)
-    own = spark._jvm.org.apache.hadoop.fs.Path(step)
-    own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+    staged = with_stored_partitions(staged, table_path, BUCKET_COL)
+    replace_partitions(latest_by_key(staged, key, order), table_path, BUCKET_COL)
 
 
 def read_keyed_table(spark: SparkSession, table_path: str) -> DataFrame:

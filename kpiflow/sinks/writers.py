@@ -136,6 +136,15 @@ def write_table(df: DataFrame, spec: SinkSpec, sources: Iterable[str] = ()) -> N
     w.save(spec.path)
 
 
+RUN_COL = "run_id"
+
+
+def write_run(df: DataFrame, path: str, run_id: str) -> None:
+    """Stores the rows of one run as the partition ``run_id=<id>``, in place of what the run stored before."""
+    (df.withColumn(RUN_COL, F.lit(str(run_id))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(RUN_COL).parquet(path))
+
+
 def write_dead_letter(rejects: DataFrame, path: str | None, run_id: str | None = None,
                       has_rows: bool | None = None) -> bool:
     """Stores rejected rows unchanged as Parquet; returns whether anything was written.
@@ -154,8 +163,7 @@ def write_dead_letter(rejects: DataFrame, path: str | None, run_id: str | None =
     if run_id is None:
         rejects.write.mode("append").parquet(path)
     else:
-        (rejects.withColumn("run_id", F.lit(str(run_id))).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
+        write_run(rejects, path, run_id)
     return True
 
 

@@ -9,8 +9,8 @@ import uuid
 import pytest
 
 from kpiflow.operators.feed import feed_quarantine, parse_feed
-from kpiflow.plans import incremental, tables
-from kpiflow.plans.incremental import read_keyed_table, upsert_by_key
+from kpiflow.plans import partitions, tables
+from kpiflow.plans.incremental import BUCKET_COL, read_keyed_table, upsert_by_key
 from kpiflow.plans.kpi_job import MAIN_KPI, run_trip_kpi_job
 from kpiflow.plans.pipeline import JobError, transform_sql, validate_job
 from kpiflow.sinks.writers import SinkError, SinkSpec, guard_overwrite
@@ -37,11 +37,11 @@ def test_merge_stopped_during_the_write_is_completed_by_the_next(spark, work, mo
     with monkeypatch.context() as m, pytest.raises(RuntimeError):
         def stop(*_):
             raise RuntimeError("stopped")
-        m.setattr(incremental, "_apply_step", stop)
+        m.setattr(partitions, "_apply_step", stop)
         upsert_by_key(spark, work, _batch(spark, range(20, 40), 2), buckets=2)
     upsert_by_key(spark, work, _batch(spark, [40], 3), buckets=2)
     assert sorted(r.trip_id for r in read_keyed_table(spark, work).collect()) == list(range(41))
-    assert incremental.finish_stopped_upserts(spark, work) == 0
+    assert partitions.finish_stopped_steps(spark, work, BUCKET_COL) == 0
 
 
 @pytest.mark.parametrize("sink, dlq", [("kpis", "dead"), ("kpis/avg_trip_speed", "dead"), ("out", "kpis/" + MAIN_KPI), ("dead/x", "dead")])
