@@ -23,19 +23,28 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """A column name that the documents do not have."""
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below one half.
+    """Documents whose toxicity score is below one half; those without text stay.
 
     The labels of fold 0 stay unseen, so that they can tell how well the filter works.
     """
+    into = _unused(docs, "toxicity")
     model = learn_toxicity(docs, _table(spark, sf_dir, "labels").filter(fold() != 0))
-    return score_toxicity(docs, model).filter(F.col("toxicity.score") < 0.5).select(docs.columns)
+    return score_toxicity(docs, model, into=into).filter(F.col(f"{into}.score") < 0.5).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the least id, of each group of similar ones.
 
-    Similar are documents that share at least 80 % of their distinct five-word shingles.
+    Similar are documents that share at least 80 % of their distinct five-word shingles. Rows of one id
+    stay or go together; rows without an id or without words stay.
     """
     groups = join_similar(docs, length=5, per_cent=80)
     dropped = groups.filter("doc_id != component_id").select("doc_id")
@@ -44,14 +53,17 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents; contaminated ones lose the passages that benchmark items share."""
-    found = decontaminate(docs, _table(spark, sf_dir, "benchmark"))
-    text = F.when(F.col("contamination.contaminated"), F.col("contamination.clean_text")).otherwise(F.col("text"))
+    into = _unused(docs, "contamination")
+    found = decontaminate(docs, _table(spark, sf_dir, "benchmark"), into=into)
+    text = F.when(F.col(f"{into}.contaminated"), F.col(f"{into}.clean_text")).otherwise(F.col("text"))
     return _with_text(found, docs, text)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with each secret in their texts replaced by a mark."""
-    return _with_text(scan_versions(docs, storage.new_folder(spark, "ledger")), docs, redacted("text", "secrets"))
+    into = _unused(docs, "secrets")
+    found = scan_versions(docs, storage.new_folder(spark, "ledger"), into=into)
+    return _with_text(found, docs, redacted("text", into))
 
 
 def _with_text(found: DataFrame, docs: DataFrame, text: F.Column) -> DataFrame:
