@@ -35,12 +35,12 @@ RULES: tuple[tuple[str, str, int], ...] = (
 )
 #: A literal without which a rule cannot match.
 _NEEDED = {"access": (b"AKIA",), "private_key": (b"-----BEGIN",), "web_token": (b"eyJ",), "assign": (b"=", b":"),
-           "service_key": (b"gh", b"xox", b"sk")}
+           "service_key": (b"gh", b"github_pat_", b"xox", b"sk")}
 
 
 def rule_version(rules: tuple[tuple[str, str, int], ...] = RULES) -> str:
-    """Changes with any change of the rules."""
-    return hashlib.sha256(repr(rules).encode()).hexdigest()[:16]
+    """Changes with any change of the rules or of the literals they need."""
+    return hashlib.sha256(repr((rules, _NEEDED)).encode()).hexdigest()[:16]
 
 
 def find_secrets(data: np.ndarray, offsets: np.ndarray, rules=RULES) -> list[list[dict[str, object]]]:
