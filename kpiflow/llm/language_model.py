@@ -1,13 +1,13 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-All training documents are counted: words, and pairs of neighbouring words. The filter holds an
-n-gram of count ``c`` once for each power of ``BASE`` up to ``c``; probing one power after the other
-until one is missing gives the count's level. Workers receive the filter by broadcast and turn levels
-into interpolated bigram probabilities.
+All training documents are counted: words, and pairs of neighbouring words. The filter holds a
+pair of count ``c`` once for each power of ``BASE`` up to ``c``; probing one power after the other
+until one is missing gives the count's level. Levels of pairs and exact counts of words make
+interpolated bigram probabilities.
 
-The filter's size is bounded for any corpus: n-grams rarer than one in ``TOKENS`` tokens are left to
-the shorter history, so each order holds at most ``TOKENS`` n-grams, and each higher level a fixed
-part of the level below. Counting covers every document in full whatever the corpus's size.
+The filter keeps every pair, however rare, and so grows with the corpus. It is therefore never in one
+place: each of its segments, of bounded size, lies with one task, to which the blocks of documents
+send their distinct pairs and which sends the levels back. The same goes for the counts of words.
 
 Words are separated by white space, in lower case for ``A``-``Z``; each text ends in one further token.
 Words never met in training share one probability, that of meeting a new word. A null or empty text
@@ -17,21 +17,21 @@ consists of the end token. With no training text at all, every token is such a n
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kpiflow.llm import blocks, words
+from kpiflow.llm import blocks, storage, words
 
 BASE = 2 ** 0.5
-TOKENS = 1 << 26
 BITS, PROBES = 12, 6
 #: Training documents that help to weigh pairs against single words, about.
 TUNING = 5_000
 END = np.uint64(0xE4D5F00D)
+#: Bounds of the bins, in powers of ten, that count how much likelier pairs make their words.
+_EDGES = np.arange(-24, 0.5, 0.25)
 
 
 def token_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -47,167 +47,85 @@ def pair_hashes(tokens: np.ndarray) -> np.ndarray:
     return words.mixed(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
 
 
-def levels(counts: np.ndarray, least: int) -> np.ndarray:
-    """0 below ``least``, else one more than the powers of ``BASE`` between ``least`` and the count."""
-    ratio = np.maximum(counts, least) / least
-    return np.where(counts < least, 0, 1 + np.floor(np.log(ratio) / np.log(BASE) + 1e-9)).astype(np.int64)
+def levels(counts: np.ndarray) -> np.ndarray:
+    """0 for a count of 0, else one more than the powers of ``BASE`` between 1 and the count."""
+    return np.where(counts < 1, 0, 1 + np.floor(np.log(np.maximum(counts, 1)) / np.log(BASE) + 1e-9)).astype(np.int64)
 
 
-def _at_level(keys: np.ndarray, level: int) -> np.ndarray:
-    return words.mixed(keys + np.uint64(level * 0xD1342543DE82EF95 % (1 << 64)))
-
-
-def _positions(keys: np.ndarray, level: int, sizes: np.ndarray) -> Iterator[np.ndarray]:
+def _positions(keys: np.ndarray, level: int, size: np.uint64) -> Iterator[np.ndarray]:
     """The bits that stand for a key at a level, in a segment of the given size."""
-    first = _at_level(keys, level)
+    first = words.mixed(keys + np.uint64(level * 0xD1342543DE82EF95 % (1 << 64)))
     step = (first >> np.uint64(33)) | np.uint64(1)
     for i in range(PROBES):
-        yield ((first + np.uint64(i) * step) >> np.uint64(8)) % sizes
+        yield ((first + np.uint64(i) * step) >> np.uint64(8)) % size
 
 
-def filter_segment(keys: np.ndarray, level: np.ndarray) -> bytes:
-    """Bloom filter of keys at each level from 1 to their own, in whole bytes."""
-    size = np.uint64(-(-max(int(level.sum()) * BITS, 64) // 8) * 8)
-    bits = np.zeros(int(size), bool)
+def filter_segment(keys: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """Bloom filter of keys at each level from 1 to their own."""
+    size = max(int(level.sum()) * BITS, 64)
+    bits = np.zeros(size, bool)
     for j in range(1, int(level.max(initial=0)) + 1):
-        for at in _positions(keys[level >= j], j, size):
+        for at in _positions(keys[level >= j], j, np.uint64(size)):
             bits[at] = True
-    return np.packbits(bits).tobytes()
-
-
-@dataclass
-class LanguageModel:
-    """Filter segments laid end to end, and the tables that turn levels into probabilities."""
-
-    segments: int
-    bits: np.ndarray
-    begins: np.ndarray  # first bit of each segment
-    sizes: np.ndarray
-    n_tokens: int
-    n_words: int
-    least: int
-    single: np.ndarray  # probability of a word by its level
-    new_word: float
-    pair_weight: float = 0.0
-
-    def level(self, keys: np.ndarray, pairs: bool) -> np.ndarray:
-        """Levels of keys, by probing upwards until a level is missing."""
-        out, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        segment = (keys % np.uint64(self.segments)).astype(np.int64) + (self.segments if pairs else 0)
-        names = blocks.short_names(keys) if pairs else keys
-        for j in range(1, 200):
-            for at in _positions_of(names, segment, left, j, self):
-                left = left[at]
-            if not len(left):
-                break
-            out[left] = j
-        return out
-
-    def probabilities(self, tokens: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probability of each token alone, and after the one before it; ``known`` marks words met in training."""
-        distinct, back = np.unique(tokens, return_inverse=True)
-        level = self.level(distinct, False)[back]
-        alone = np.where(known, self.single[np.minimum(level, len(self.single) - 1)], self.new_word)
-        pair = self.level(pair_hashes(tokens), True)
-        before = np.concatenate([self.level(np.array([END]), False), level[:-1]]) if len(level) else level
-        # the pair's count rounded down over the history's rounded up: all followers sum to at most 1
-        return alone, np.where((pair > 0) & (before > 0), np.minimum(BASE ** (pair - 1.0 - before), 1.0), 0.0)
-
-
-def _positions_of(names, segment, left, level, model) -> Iterator[np.ndarray]:
-    """For each probe, which of the keys still left have their bit set."""
-    first = _at_level(names[left], level)
-    begins, sizes = model.begins[segment[left]], model.sizes[segment[left]]
-    for i in range(PROBES):
-        step = (first >> np.uint64(33)) | np.uint64(1)
-        at = begins + ((first + np.uint64(i) * step) >> np.uint64(8)) % sizes
-        hit = (model.bits[(at >> np.uint64(3)).astype(np.int64)] >> (7 - (at & np.uint64(7)).astype(np.uint8))) & 1 == 1
-        first, begins, sizes = first[hit], begins[hit], sizes[hit]
-        yield hit
+    return bits
 
 
-def _counted(texts: DataFrame, segments: int) -> DataFrame:
-    """Packs of word counts (whole hashes, segments from 0) and pair counts (short names, after them)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
-            for low, high in words.steps(batch.column(0)):
-                tokens, _ = token_hashes(*words.text_buffer(batch.column(0).slice(low, high - low)))
-                own, times = np.unique(tokens, return_counts=True)
-                found, back = np.unique(np.concatenate([found, own]), return_inverse=True)
-                counts = np.bincount(back, np.concatenate([counts, times])).astype(np.int64)
-                yield blocks.packed(1, *np.unique(blocks.place(pair_hashes(tokens), segments), return_counts=True))
-        yield blocks.packed(0, found, counts, whole=segments)
+def held_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Levels of keys in a segment, by probing upwards until a level is missing."""
+    out, left = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+    for j in range(1, 200):
+        held = np.ones(len(left), bool)
+        for at in _positions(keys[left], j, np.uint64(len(bits))):
+            held &= bits[at]
+        left = left[held]
+        if not len(left):
+            break
+        out[left] = j
+    return out
 
-    return texts.mapInArrow(run, blocks.PACKED)
 
+def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`token_hashes`, for all texts of a block."""
+    tokens, lengths = [], []
+    for low, high in words.steps(table["text"]):
+        own, firsts = token_hashes(*words.text_buffer(table["text"].slice(low, high - low)))
+        tokens.append(own)
+        lengths.append(np.diff(firsts))
+    return np.concatenate(tokens), np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
 
-_SEGMENT = "pairs bigint, segment bigint, bits binary, numbers binary, sums binary, once bigint"
-
-
-def _segments(packs: DataFrame, least: int) -> DataFrame:
-    """One filter segment per bucket, with the number and summed counts of its n-grams by level."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        pairs, segment = rows["block"][0].as_py(), rows["bucket"][0].as_py()
-        names, counts, _ = blocks.summed(rows["items"].to_pylist(), rows["counts"].to_pylist(), whole=not pairs)
-        level = levels(counts, least)
-        yield pa.RecordBatch.from_pydict({
-            "pairs": [pairs], "segment": [segment], "bits": [filter_segment(names.astype(np.uint64), level)],
-            "numbers": [np.bincount(level, minlength=200).astype(np.int64).tobytes()],
-            "sums": [np.bincount(level, counts, 200).astype(np.int64).tobytes()], "once": [int((counts == 1).sum())]})
 
-    return packs.groupBy("block", "bucket").applyInArrow(run, _SEGMENT)
+def _places(tokens: np.ndarray, n: int) -> np.ndarray:
+    """Places of each token's pair; the buckets of pairs follow the ``n`` buckets of words."""
+    return blocks.place(pair_hashes(tokens), n) + np.uint64(n << 32)
 
 
-def learn_language_model(texts: DataFrame) -> LanguageModel:
-    """Count all rows of the column ``text`` and build the filter."""
+def _answers(packs: DataFrame, n: int) -> DataFrame:
+    """For each pack the training counts of its words, or the levels of its pairs, in the pack's order.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high in words.steps(batch.column(0)):
-                data, offsets = words.text_buffer(batch.column(0).slice(low, high - low))
-                yield pa.RecordBatch.from_pydict({"n": [len(words.find_words(data, offsets, words.NOT_SPACE)[0]) + high - low], "bytes": [len(data)]})
-
-    n_tokens, size = texts.mapInArrow(count, "n bigint, bytes bigint").agg(F.sum("n"), F.sum("bytes")).first()
-    n_tokens, segments = n_tokens or 0, (size or 0) // blocks.BLOCK_BYTES + 1
-    least = -(-n_tokens // TOKENS) or 1
-    rows = _segments(_counted(texts, segments), least).collect()  # bounded, see the module's text
-    bits, sizes = [b"\0" * 8] * (2 * segments), np.full(2 * segments, 64, np.uint64)
-    numbers, sums, once = np.zeros(200, np.int64), np.zeros(200, np.int64), 0
-    for row in rows:
-        at = row.segment + segments * row.pairs
-        bits[at], sizes[at] = row.bits, 8 * len(row.bits)
-        if not row.pairs:
-            numbers, sums, once = numbers + np.frombuffer(row.numbers, np.int64), sums + np.frombuffer(row.sums, np.int64), once + row.once
-    new_word = (once + 1) / (n_tokens + 2)  # the share of tokens that were new when they came
-    single = np.where(numbers > 0, sums / np.maximum(numbers, 1), 0.5) * (1 - new_word) / max(n_tokens, 1)
-    return LanguageModel(segments, np.frombuffer(b"".join(bits), np.uint8), (np.cumsum(sizes) - sizes).astype(np.uint64), sizes,
-                         n_tokens, int(numbers.sum()), least, single, new_word)
-
-
-def _weigh_pairs(texts: DataFrame, model: LanguageModel) -> float:
-    """The share of pair probabilities that makes training text likeliest when its own pairs are left out."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-    edges = np.arange(-12, 12.25, 0.25)
+    One row of each bucket also has the number of words met in training, and of those met once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high in words.steps(batch.column(0)):
-                tokens, _ = token_hashes(*words.text_buffer(batch.column(0).slice(low, high - low)))
-                alone, paired = shared.value.probabilities(tokens, np.ones(len(tokens), bool))
-                level = shared.value.level(pair_hashes(tokens), True)
-                paired = np.where(level > (shared.value.least == 1), paired, 0)  # a pair met once was met here
-                gain = np.log10(np.maximum(paired, 1e-300) / alone)
-                yield pa.RecordBatch.from_pydict({"bin": np.arange(len(edges) + 1), "n": np.bincount(np.digitize(gain, edges), minlength=len(edges) + 1)})
-
-    rows = texts.mapInArrow(run, "bin bigint, n bigint").groupBy("bin").agg(F.sum("n")).collect()  # one row per bin
-    number = np.zeros(len(edges) + 1)
-    for bin_, n in rows:
-        number[bin_] = n
-    gain = np.concatenate([[0.0], 10.0 ** edges])
+        rows = pa.Table.from_batches(batches)
+        items, pairs = rows["items"].to_pylist(), rows["bucket"][0].as_py() >= n
+        names, counts, back = blocks.summed(items, rows["counts"].to_pylist(), whole=not pairs)
+        if pairs:
+            names, level = names.astype(np.uint64), levels(counts)
+            found, kinds, once = held_levels(filter_segment(names[level > 0], level[level > 0]), names)[back], 0, 0
+        else:
+            found, kinds, once = counts.astype("<i8")[back], int((counts > 0).sum()), int((counts == 1).sum())
+        at = 0
+        for bucket, block, own in zip(rows["bucket"].to_pylist(), rows["block"].to_pylist(), items):
+            end = at + len(own) // (4 if pairs else 8)
+            yield pa.RecordBatch.from_pydict({"bucket": [bucket], "block": [block], "found": [found[at:end].tobytes()],
+                                              "kinds": [0 if at else kinds], "once": [0 if at else once]})
+            at = end
+
+    return packs.groupBy("bucket").applyInArrow(run, "bucket bigint, block bigint, found binary, kinds bigint, once bigint")
+
+
+def _pair_weight(number: np.ndarray, gain: np.ndarray) -> float:
+    """The share of pair probabilities that makes tokens likeliest, from their number by the gain that pairs bring."""
     weight = 0.3
     for _ in range(200):
         weight = float((number * weight * gain / (weight * gain + 1 - weight)).sum() / max(number.sum(), 1))
@@ -221,43 +139,73 @@ def score_texts(docs: DataFrame, train: str, *, doc_id: str = "doc_id", text: st
     ``base_score`` (exact single-word counts plus a half) and ``score``, both log10 probabilities.
     """
     chosen = F.coalesce(F.col(train), F.lit(False))
-    texts = docs.filter(chosen).select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.xxhash64(doc_id, text).alias("draw"))
-    model = learn_language_model(texts.select("text"))
-    share = min(1.0, TUNING / max(texts.count(), 1))
-    model.pair_weight = _weigh_pairs(texts.filter(F.pmod("draw", F.lit(1 << 30)) < int(share * (1 << 30))).select("text"), model)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    rows, n = blocks.in_blocks(docs, doc_id, text, train=chosen)
+    share = min(1.0, TUNING / max(docs.filter(chosen).count(), 1))
+    drawn = chosen & (F.pmod(F.xxhash64(doc_id, text), F.lit(1 << 30)) < int(share * (1 << 30)))
+    rows, n = blocks.in_blocks(docs, doc_id, text, train=chosen, drawn=drawn)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches).combine_chunks()
-        found, counts = [], []
-        for low, high in words.steps(table["text"]):
-            tokens, firsts = token_hashes(*words.text_buffer(table["text"].slice(low, high - low)))
-            learned = np.repeat(table["train"].slice(low, high - low).to_numpy(), np.diff(firsts))
-            own, back = np.unique(tokens, return_inverse=True)
-            found.append(own)
-            counts.append(np.bincount(back, learned, len(own)))
-        found, back = np.unique(np.concatenate(found), return_inverse=True)
-        yield blocks.packed(table["block"][0].as_py(), found, np.bincount(back, np.concatenate(counts)), whole=n)
-
-    counted = blocks.totals(rows.groupBy("block").applyInArrow(send, blocks.PACKED), whole=True)
-
-    def score(table: pa.Table, totals: pa.Table) -> pa.Table:
-        model, (known, counts) = shared.value, blocks.unpacked(totals, whole=True)
-        table, columns = table.combine_chunks(), ([], [], [], [])
-        scale = np.log10(model.n_tokens + 0.5 * (model.n_words + 1))
-        for low, high in words.steps(table["text"]):
-            tokens, firsts = token_hashes(*words.text_buffer(table["text"].slice(low, high - low)))
-            met = blocks.counts_of(tokens, known, counts)
-            alone, paired = model.probabilities(tokens, met > 0)
-            mixed = np.log10(model.pair_weight * paired + (1 - model.pair_weight) * alone)
-            for column, values in zip(columns, (np.diff(firsts), np.add.reduceat((met > 0).astype(np.int64), firsts[:-1]),
-                                                np.add.reduceat(np.log10(met + 0.5) - scale, firsts[:-1]), np.add.reduceat(mixed, firsts[:-1]))):
-                column.append(values)
-        n_tokens, n_known, base, own = (np.concatenate(c) for c in columns)
-        return pa.table({"doc_id": table["doc_id"], "train": table["train"], "n_tokens": n_tokens, "n_known": n_known,
-                         "train_tokens": np.full(len(n_tokens), model.n_tokens), "base_score": base, "score": own})
+        tokens, firsts = _tokens(table)
+        learned, block = np.repeat(table["train"].to_numpy(), np.diff(firsts)), table["block"][0].as_py()
+        for items, whole in ((tokens, n), (_places(tokens, n), 0)):
+            own, back = np.unique(items, return_inverse=True)
+            yield blocks.packed(block, own, np.bincount(back, learned, len(own)), whole=whole)
+
+    def meet(table: pa.Table, answers: pa.Table) -> pa.Table:
+        """All that a document's scores need from its tokens, but for the totals of the corpus."""
+        table, answers = table.combine_chunks(), answers.sort_by("bucket")
+        tokens, firsts = _tokens(table)
+        of_pairs = np.searchsorted(answers["bucket"].to_numpy(), n)
+        found = answers["found"].to_pylist()
+        own, back = np.unique(tokens, return_inverse=True)
+        counts = np.empty(len(own), np.int64)
+        counts[np.argsort(own % np.uint64(n), kind="stable")] = np.frombuffer(b"".join(found[:of_pairs]), "<i8")
+        met = counts[back]
+        level = np.frombuffer(b"".join(found[of_pairs:]), np.uint8)[np.unique(_places(tokens, n), return_inverse=True)[1]]
+        before = np.concatenate([met[-1:], met[:-1]])  # the last token is an end, as is the one before the first
+        # the pair's count rounded down over the history's: all followers sum to at most 1
+        paired = np.minimum(BASE ** (level - 1.0) / np.maximum(before, 1), 1.0)
+        gain = np.where((level > 0) & (met > 0) & (before > 0), paired / np.maximum(met, 1), 0.0)
+        # a pair met once was met here
+        others = np.where(level > 1, gain, 0.0)[np.repeat(table["drawn"].to_numpy(), np.diff(firsts))]
+        bins = np.bincount(np.digitize(np.log10(np.maximum(others, 1e-300)), _EDGES), minlength=len(_EDGES) + 1)
+        lengths, learned = np.diff(firsts), table["train"].to_numpy()
+        tally = [int(lengths[learned].sum()), sum(answers["kinds"].to_pylist()), sum(answers["once"].to_pylist()), *bins.tolist()]
+        ends = np.concatenate([[0], np.cumsum(gain > 0)])[firsts].astype(np.int32) * np.int32(4)
+        gains = pa.Array.from_buffers(pa.binary(), len(table), [None, pa.py_buffer(ends), pa.py_buffer(gain[gain > 0].astype("<f4"))])
+        return pa.table({
+            "doc_id": table["doc_id"], "train": table["train"], "n_tokens": lengths,
+            "n_known": np.add.reduceat((met > 0).astype(np.int64), firsts[:-1]),
+            "half": np.add.reduceat(np.log10(met + 0.5), firsts[:-1]),
+            "alone": np.add.reduceat(np.log10(np.maximum(met, 1)), firsts[:-1]), "gains": gains,
+            "tally": pa.array([tally] + [None] * (len(table) - 1), pa.list_(pa.int64()))})
 
     kind = dict(rows.dtypes)["doc_id"]
-    return rows.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+    answers = _answers(rows.groupBy("block").applyInArrow(send, blocks.PACKED), n)
+    summary = storage.stored(rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        meet, f"doc_id {kind}, train boolean, n_tokens bigint, n_known bigint, half double, alone double, gains binary, "
+              "tally array<bigint>"), "language-model")
+
+    tally = np.zeros(3 + len(_EDGES) + 1)
+    for at, total in summary.select(F.posexplode("tally")).groupBy("pos").agg(F.sum("col")).collect():  # one row per place
+        tally[at] = total
+    n_tokens, n_words, once = (int(x) for x in tally[:3])
+    new_word = (once + 1) / (n_tokens + 2)  # the share of tokens that were new when they came
+    known = (1 - new_word) / max(n_tokens, 1)  # the probability of a known word, for each time it was met
+    weight = _pair_weight(tally[3:], np.concatenate([[0.0], 10.0 ** _EDGES / known]))
+    scale = np.log10(n_tokens + 0.5 * (n_words + 1))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths, met, half, alone = (batch[c].to_numpy() for c in ("n_tokens", "n_known", "half", "alone"))
+            gains = batch["gains"].to_pylist()
+            ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in gains], dtype=np.int64)])
+            more = np.log10(1 + weight / (1 - weight) / known * np.frombuffer(b"".join(gains), "<f4").astype(float))
+            paired = np.where(np.diff(ends) > 0, np.add.reduceat(np.append(more, 0.0), ends[:-1]), 0.0) if len(batch) else alone
+            own = alone + met * np.log10(known) + (lengths - met) * np.log10(new_word) + lengths * np.log10(1 - weight) + paired
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"], "train": batch["train"], "n_tokens": lengths, "n_known": met,
+                "train_tokens": np.full(len(batch), n_tokens), "base_score": half - lengths * scale, "score": own})
+
+    return summary.drop("tally").mapInArrow(
         score, f"doc_id {kind}, train boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
