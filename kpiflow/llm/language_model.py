@@ -3,7 +3,7 @@
 All training documents are counted: words, and pairs of neighbouring words. The filter holds a
 pair of count ``c`` once for each power of ``BASE`` up to ``c``; probing one power after the other
 until one is missing gives the count's level. Levels of pairs and exact counts of words make
-interpolated bigram probabilities.
+interpolated bigram probabilities; all training documents help to weigh pairs against single words.
 
 The filter keeps every pair, however rare, and so grows with the corpus. It is therefore never in one
 place: each of its segments, of bounded size, lies with one task, to which the blocks of documents
@@ -27,8 +27,6 @@ from kpiflow.llm import blocks, storage, words
 
 BASE = 2 ** 0.5
 BITS, PROBES = 12, 6
-#: Training documents that help to weigh pairs against single words, about.
-TUNING = 5_000
 END = np.uint64(0xE4D5F00D)
 #: Bounds of the bins, in powers of ten, that count how much likelier pairs make their words.
 _EDGES = np.arange(-24, 0.5, 0.25)
@@ -139,9 +137,7 @@ def score_texts(docs: DataFrame, train: str, *, doc_id: str = "doc_id", text: st
     ``base_score`` (exact single-word counts plus a half) and ``score``, both log10 probabilities.
     """
     chosen = F.coalesce(F.col(train), F.lit(False))
-    share = min(1.0, TUNING / max(docs.filter(chosen).count(), 1))
-    drawn = chosen & (F.pmod(F.xxhash64(doc_id, text), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows, n = blocks.in_blocks(docs, doc_id, text, train=chosen, drawn=drawn)
+    rows, n = blocks.in_blocks(docs, doc_id, text, train=chosen)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches).combine_chunks()
@@ -166,10 +162,10 @@ def score_texts(docs: DataFrame, train: str, *, doc_id: str = "doc_id", text: st
         # the pair's count rounded down over the history's: all followers sum to at most 1
         paired = np.minimum(BASE ** (level - 1.0) / np.maximum(before, 1), 1.0)
         gain = np.where((level > 0) & (met > 0) & (before > 0), paired / np.maximum(met, 1), 0.0)
+        lengths, learned = np.diff(firsts), table["train"].to_numpy()
         # a pair met once was met here
-        others = np.where(level > 1, gain, 0.0)[np.repeat(table["drawn"].to_numpy(), np.diff(firsts))]
+        others = np.where(level > 1, gain, 0.0)[np.repeat(learned, lengths)]
         bins = np.bincount(np.digitize(np.log10(np.maximum(others, 1e-300)), _EDGES), minlength=len(_EDGES) + 1)
-        lengths, learned = np.diff(firsts), table["train"].to_numpy()
         tally = [int(lengths[learned].sum()), sum(answers["kinds"].to_pylist()), sum(answers["once"].to_pylist()), *bins.tolist()]
         ends = np.concatenate([[0], np.cumsum(gain > 0)])[firsts].astype(np.int32) * np.int32(4)
         gains = pa.Array.from_buffers(pa.binary(), len(table), [None, pa.py_buffer(ends), pa.py_buffer(gain[gain > 0].astype("<f4"))])
