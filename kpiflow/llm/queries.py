@@ -15,6 +15,7 @@ from kpiflow.llm.embedding_links import link_embeddings
 from kpiflow.llm.jaccard_join import join_similar
 from kpiflow.llm.language_model import score_texts
 from kpiflow.llm.packing import pack
+from kpiflow.llm.periodic_runs import mark_runs
 from kpiflow.llm.secrets import scan_versions
 from kpiflow.llm.sharding import shard_by_bytes
 from kpiflow.llm.token_counts import context_totals, length_histogram
@@ -105,3 +106,15 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens of the whole corpus for every context limit."""
     return context_totals(storage.stored(length_histogram(_table(spark, folder, "documents")), "lengths"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Of each document the number of periodic runs, the longest one, and digests of all runs and of the collapsed text."""
+    found = mark_runs(docs.select("doc_id", "text")).select("doc_id", "repetition.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    rows = found.withColumn("best", longest)
+    length, period = F.col("best.length"), -F.col("best.col3")
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"], F.lit("\n"))), "")
+    return rows.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("best.col2")).alias("start"), length.alias("length"),
+                       period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+                       F.sha2(F.replace(listed, F.lit(",\n"), F.lit("\n")), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
