@@ -13,6 +13,7 @@ from kpiflow.llm import storage
 from kpiflow.llm.decontaminate import decontaminate
 from kpiflow.llm.embedding_links import link_embeddings
 from kpiflow.llm.jaccard_join import join_similar
+from kpiflow.llm.language_id import learn_languages, name_language
 from kpiflow.llm.language_model import score_texts
 from kpiflow.llm.packing import pack
 from kpiflow.llm.periodic_runs import mark_runs
@@ -118,3 +119,11 @@ def run_digests(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("best.col2")).alias("start"), length.alias("length"),
                        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
                        F.sha2(F.replace(listed, F.lit(",\n"), F.lit("\n")), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by context trees that never saw the documents of fold 0."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    trees = learn_languages(docs.filter(fold() != 0))
+    return name_language(docs.select("doc_id", "text"), trees).select(
+        "doc_id", (fold() == 0).alias("held_out"), F.col("language.lang").alias("lang_pred"), F.col("language.score").alias("score"))
