@@ -41,6 +41,41 @@ def test_compaction_merges_files_and_survives_a_stop(spark, work, monkeypatch):
     assert not diff_rows(spark_rows(spark.read.parquet(work).select("id", F.col("part").cast("bigint"))), spark_rows(rows))
 
 
+@pytest.mark.parametrize("when", ["_apply_step", "_write"])
+def test_rows_appended_after_a_stop_survive_compaction(spark, work, monkeypatch, when):
+    part = F.when(F.col("id") % 4 > 0, F.col("id") % 4)  # one partition is null
+    for i in range(3):
+        spark.range(i * 20, i * 20 + 20).withColumn("part", part).write.mode("append").partitionBy("part").parquet(work)
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(partitions, when, _stop)
+        partitions.compact_partitions(spark, work, "part")
+    late = spark.range(50, 70).withColumn("part", part).filter("part IS NULL OR part < 3")  # ten of them copies
+    late.write.mode("append").partitionBy("part").parquet(work)
+    partitions.compact_partitions(spark, work, "part")
+    want = spark.range(60).withColumn("part", part).unionByName(late)
+    assert not diff_rows(spark_rows(spark.read.parquet(work).select("id", F.col("part").cast("bigint"))), spark_rows(want))
+    assert {r.files for r in partitions.partition_files(spark, work, "part").collect()} == {1}
+
+
+def test_a_stop_between_taking_away_and_replacing_files_loses_nothing(spark, work):
+    rows = spark.range(40).withColumn("part", F.col("id") % 2)
+    step = partitions.new_step(work)
+    rows.filter("part = 0").write.partitionBy("part").parquet(work)
+    partitions.store_step(rows, work, "part", step)
+    spark.range(90, 92).withColumn("part", F.lit(1)).write.mode("append").partitionBy("part").parquet(work)
+    assert partitions.finish_stopped_steps(spark, work, "part") == 1
+    assert partitions.finish_stopped_steps(spark, work, "part") == 0
+    assert sorted(r.id for r in spark.read.parquet(work).collect()) == [*range(40), 90, 91]
+
+
+def test_a_delivery_keeps_the_stored_rows_without_a_partition(spark, work):
+    rows = spark.sql("SELECT id, CAST(NULL AS bigint) AS part FROM range(4)")
+    for low in (0, 2):
+        batch = partitions.with_stored_partitions(rows.filter(F.col("id").between(low, low + 1)), work, "part")
+        partitions.replace_partitions(batch, work, "part")
+    assert sorted(r.id for r in spark.read.parquet(work).collect()) == [0, 1, 2, 3]
+
+
 def test_large_partitions_keep_as_many_files_as_their_bytes_need(spark, work):
     spark.range(4000).withColumn("part", F.lit(1)).repartition(12).write.partitionBy("part").parquet(work)
     size = partitions.partition_files(spark, work, "part").first().bytes
@@ -80,6 +115,23 @@ def test_replay_moves_each_row_once(spark, sf0001, work, monkeypatch, run):
     assert run is None or [d for d in os.listdir(dead) if d.startswith("run_id")] == ["run_id=007"]
 
 
+@pytest.mark.parametrize("run", [None, "007"])
+@pytest.mark.parametrize("when", ["_apply_replay", "finish_step"])
+def test_rejects_stored_after_a_stop_survive_the_replay(spark, sf0001, work, monkeypatch, run, when):
+    trips = tables.trips(spark, sf0001)
+    rejected = filter_rejected_rows(trips)
+    dead, valid = f"{work}/dead", f"{work}/trips"
+    write_dead_letter(rejected.filter("trip_id % 2 = 0"), dead, run)
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(replay, when, _stop)
+        replay.replay_dead_letter(spark, dead, valid)
+    write_dead_letter(rejected.filter("trip_id % 2 = 1"), dead, run and "008")
+    replay.replay_dead_letter(spark, dead, valid)
+    got = spark.read.parquet(valid).select("trip_id").unionAll(spark.read.parquet(dead).select("trip_id"))
+    assert not diff_rows(spark_rows(got), spark_rows(rejected.select("trip_id")))
+    assert replay.replay_dead_letter(spark, dead, valid).filter("recovered").count() == 0
+
+
 def test_replay_of_a_dead_letter_that_empties(spark, sf0001, work):
     row = filter_valid_rows(tables.trips(spark, sf0001)).filter("dropoff_datetime > pickup_datetime").limit(1)
     write_dead_letter(row.withColumn("trip_time", F.lit(0).cast("bigint")), f"{work}/dead", "r1")
