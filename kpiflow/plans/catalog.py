@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kpiflow.functions import expressions as expr
 from kpiflow.operators import feed as feed_ops
-from kpiflow.operators import fleet, growth, quality, trips as trip_ops
+from kpiflow.operators import fleet, growth, quality, timeline, trips as trip_ops
 from kpiflow.operators.enrich import attach_columns, duplicate_keys, join_dimension
 from kpiflow.plans import tables
 from kpiflow.plans.kpi_job import trip_kpi_tables
@@ -361,3 +361,20 @@ def feed_arrival_lag_profile(spark: SparkSession, base: str) -> DataFrame:
     lag = F.datediff(expr.utc_date("arrived_at"), expr.utc_date("pickup_datetime"))
     return p.groupBy(expr.utc_date("pickup_datetime").alias("trip_date"), lag.alias("days_late")).agg(
         F.count(F.lit(1)).alias("lines"))
+
+
+# What happened before a trip in the same place.
+
+def last_fare_on_route(spark: SparkSession, base: str) -> DataFrame:
+    """Each valid trip with the last earlier fare between the same two zones."""
+    return timeline.last_fare_on_route(_valid(spark, base))
+
+
+def free_drivers_per_request(spark: SparkSession, base: str) -> DataFrame:
+    """Trips that ended in a request's zone in the ten minutes before it."""
+    return timeline.free_drivers_per_request(_valid(spark, base))
+
+
+def demand_bursts_by_zone(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of requests in a zone with less than ten minutes between them."""
+    return timeline.demand_bursts(_valid(spark, base))
