@@ -27,11 +27,12 @@ def _slot(at: Column | str, width: int) -> Column:
 
 
 def with_previous(rows: DataFrame, keys: list[str], at: str, order: list[str], values: list[str], width: int,
-                  into: str = "previous") -> DataFrame:
-    """``rows`` with a struct ``into``: ``order`` and ``values`` of the last row of the same keys with an earlier ``at``.
+                  into: str = "previous", ties: bool = False) -> DataFrame:
+    """``rows`` with a struct ``into``: ``at``, ``order`` and ``values`` of the last row of the same keys with an earlier ``at``.
 
-    Of several rows at that time, the one with the largest ``order`` counts. The struct is null without an
-    earlier row, and for rows with a null key or time.
+    Of several rows at that time, the one with the largest ``order`` counts. With ``ties``, a row of the same time
+    and a smaller ``order`` is earlier, too. The struct is null without an earlier row, and for rows with a null
+    key or time.
     """
     known = F.col(at).isNotNull()
     for k in keys:
@@ -43,7 +44,8 @@ def with_previous(rows: DataFrame, keys: list[str], at: str, order: list[str], v
     # a slot begins with the last row of the slot before it that has any
     carried = last.withColumn("__slot", F.lead("__slot").over(Window.partitionBy(*keys).orderBy("__slot"))).filter("__slot IS NOT NULL")
     carried = carried.withColumns({at: F.col(f"__row.{at}"), "__known": F.lit(None).cast("boolean")})
-    earlier = Window.partitionBy(*keys, "__slot").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    along = Window.partitionBy(*keys, "__slot")
+    earlier = (along.orderBy(at, *order).rowsBetween if ties else along.orderBy(at).rangeBetween)(Window.unboundedPreceding, -1)
     both = rows.unionByName(carried, allowMissingColumns=True).withColumn("__before", F.max("__row").over(earlier))
     return both.filter("__known IS NOT NULL").withColumn(into, F.when(F.col("__known"), F.col("__before"))).drop(
         "__slot", "__known", "__row", "__before")

@@ -62,7 +62,7 @@ def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return g.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
-def _start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+def start_batches(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
            output_mode: str = "append", available_now: bool = True,
            processing_time: str | None = None) -> StreamingQuery:
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
@@ -98,7 +98,7 @@ def ingest_feed(spark: SparkSession, landing_dir: str, trips_path: str, dead_let
         finally:
             batch.unpersist()
 
-    return _start(staged, handle, checkpoint, "append", available_now, trigger_interval)
+    return start_batches(staged, handle, checkpoint, "append", available_now, trigger_interval)
 
 
 def valid_lines(stream: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def zone_trip_counts(spark: SparkSession, landing_dir: str, zones: DataFrame, ou
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, out_path, batch_id)
 
-    return _start(counts, handle, checkpoint, "update", available_now, trigger_interval)
+    return start_batches(counts, handle, checkpoint, "update", available_now, trigger_interval)
 
 
 def hourly_reject_rate(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
@@ -144,7 +144,7 @@ def hourly_reject_rate(spark: SparkSession, landing_dir: str, out_path: str, che
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, out_path, batch_id)
 
-    return _start(out, handle, checkpoint, "update", available_now, trigger_interval)
+    return start_batches(out, handle, checkpoint, "update", available_now, trigger_interval)
 
 
 def late_cutoff(pickup_ts, lateness_days: int):
@@ -176,7 +176,7 @@ def daily_pay_with_lateness(spark: SparkSession, landing_dir: str, out_path: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, out_path, batch_id)
 
-    return _start(out, handle, checkpoint, "update", available_now, trigger_interval)
+    return start_batches(out, handle, checkpoint, "update", available_now, trigger_interval)
 
 
 def dedupe_feed(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
@@ -197,4 +197,4 @@ def dedupe_feed(spark: SparkSession, landing_dir: str, out_path: str, checkpoint
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, out_path, batch_id)
 
-    return _start(out, handle, checkpoint, "update", available_now, trigger_interval)
+    return start_batches(out, handle, checkpoint, "update", available_now, trigger_interval)
