@@ -29,7 +29,7 @@ def new_step(table_path: str) -> str:
     return f"{table_path.rstrip('/')}_steps/{time.time_ns():020d}-{uuid.uuid4().hex}"
 
 
-def _in_partitions(part_col: str | None, values: list) -> Column:
+def in_partitions(part_col: str | None, values: list) -> Column:
     """Rows of the given partitions; without a partition column, all rows."""
     if part_col is None:
         return F.lit(bool(values))
@@ -55,7 +55,7 @@ def store_step(rows: DataFrame, table_path: str, part_col: str | None, step: str
     files = spark.createDataFrame([], f"{_PATH} string")
     if path_exists(spark, table_path):
         values = _partitions_of(spark.read.parquet(f"{step}/rows"), part_col) if part_col else [0]
-        files = _with_paths(table_path, rows).filter(_in_partitions(part_col, values)).select(_PATH).distinct()
+        files = _with_paths(table_path, rows).filter(in_partitions(part_col, values)).select(_PATH).distinct()
     files.write.parquet(f"{step}/files")
 
 
@@ -81,13 +81,13 @@ def finish_step(spark: SparkSession, step: str, table_path: str, part_col: str |
     # a partition that still has a file the step stands for was not replaced yet
     waiting = _partitions_of(table.join(named, _PATH, "left_semi"), part_col)
     if waiting:
-        later = table.filter(_in_partitions(part_col, waiting)).join(named, _PATH, "left_anti").drop(_PATH)
-        ours = rows.filter(_in_partitions(part_col, waiting))
+        later = table.filter(in_partitions(part_col, waiting)).join(named, _PATH, "left_anti").drop(_PATH)
+        ours = rows.filter(in_partitions(part_col, waiting))
         if later.isEmpty():
             _write(ours, table_path, part_col, by)
         else:  # stored as a step of its own, since replacing the partition takes these files away
             replace_partitions(later.unionByName(ours.drop(_FILE)), table_path, part_col, by)
-    done = rows.drop(_FILE).filter(~_in_partitions(part_col, waiting))
+    done = rows.drop(_FILE).filter(~in_partitions(part_col, waiting))
     lost = done.exceptAll(_with_paths(table_path, rows).drop(_PATH))
     if not lost.isEmpty():  # stopped between taking away the old files and putting the new ones there
         _write(materialize(lost), table_path, part_col, by, "append")
