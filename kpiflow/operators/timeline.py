@@ -1,8 +1,8 @@
 """Questions about what happened before a trip in the same place: the last fare, free drivers, bursts of requests.
 
 Every place has a timeline of its own, and a busy one may hold a large share of all trips. Timelines are
-therefore cut into slots of equal time, sized by the number of trips so that even one place with all of them
-puts about ``SLOT_ROWS`` in a slot. Slots are worked on apart; what one needs from those before it is a single
+therefore cut into slots of equal time: at least ``SLOTS``, so that several tasks share a busy place, and enough
+that even one place with all trips puts about ``SLOT_ROWS`` in a slot. Slots are worked on apart; what one needs from those before it is a single
 row or the events of a few minutes.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLOT_ROWS = 1_000_000
+SLOTS, SLOT_ROWS = 64, 1_000_000
 #: Microseconds in which a driver counts as free after a trip, and at which a pause ends a burst.
 TEN_MINUTES = 600_000_000
 
@@ -19,7 +19,7 @@ TEN_MINUTES = 600_000_000
 def slot_width(rows: DataFrame, at: str, slot_rows: int = SLOT_ROWS) -> int:
     """Microseconds after which a timeline is cut; ``at`` holds microseconds."""
     n, low, high = rows.agg(F.count(at), F.min(at), F.max(at)).first()
-    return (high - low) * slot_rows // n + 1 if n else 1
+    return int((high - low) / max(SLOTS, n / slot_rows)) + 1 if n else 1
 
 
 def _slot(at: Column | str, width: int) -> Column:
