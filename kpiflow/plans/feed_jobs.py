@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kpiflow.operators.feed import feed_quarantine, feed_records, merge_output
 from kpiflow.plans.incremental import read_keyed_table, upsert_by_key
@@ -15,20 +14,14 @@ def quarantine_feed_lines(feed: DataFrame, path: str, mode: str = "overwrite") -
     feed_quarantine(feed).write.mode(mode).parquet(path)
 
 
-def merge_feed_in_batches(spark: SparkSession, feed: DataFrame, table_path: str, unit: str = "month",
-                          buckets: int = 64, range_width: int | None = None) -> list:
-    """Upserts the parsed feed into the keyed trip table one arrival period at a time, in order.
+def merge_feed(spark: SparkSession, feed: DataFrame, table_path: str, buckets: int = 64, range_width: int | None = None) -> None:
+    """Upserts the parsed feed lines into the keyed trip table; the latest arrival of a trip wins.
 
-    The table may exist already; applying a period again changes nothing.
-    The feed is parsed once and materialized; each step then reads only its period.
+    Pass all lines that arrived since the last merge, however many periods they span: every bucket they touch is
+    then rewritten once. Lines may be merged again or out of order.
     """
-    recs = materialize(feed_records(feed).withColumn("_p", F.date_trunc(unit, "arrived_at")))
-    periods = [r[0] for r in recs.select("_p").distinct().orderBy("_p").collect()]
-    for p in periods:
-        batch = recs.filter(F.col("_p") == F.lit(p)).drop("_p")
-        upsert_by_key(spark, table_path, batch, "trip_id", ("arrived_at", "line_id"), buckets,
-                      range_width=range_width)
-    return periods
+    records = materialize(feed_records(feed))  # parsed once
+    upsert_by_key(spark, table_path, records, "trip_id", ("arrived_at", "line_id"), buckets, range_width=range_width)
 
 
 def read_merged_trips(spark: SparkSession, table_path: str) -> DataFrame:

@@ -184,17 +184,22 @@ def dedupe_feed(spark: SparkSession, landing_dir: str, out_path: str, checkpoint
                 trigger_interval: str | None = None) -> StreamingQuery:
     """Running collapse of re-sent lines: per distinct (fmt, line), the earliest copy and the copy count.
 
-    The state holds one small row per distinct line (the earliest arrival and a
-    count, both mergeable), so the result equals the batch dedupe whatever the
-    delay between copies; ``read_latest(out_path, ["fmt", "line"])`` gives the table.
+    The state holds one short row per distinct line: a digest of its text, the earliest arrival and a count. So the
+    result equals the batch dedupe whatever the delay between copies; :func:`read_deduped` gives the table.
     """
     s = feed_stream(spark, landing_dir, max_files_per_trigger)
-    g = s.groupBy("fmt", "line").agg(F.min(F.struct("arrived_at", "line_id")).alias("_first"),
-                                     F.count(F.lit(1)).alias("copies"))
-    out = g.select(F.col("_first.line_id").alias("line_id"), F.col("_first.arrived_at").alias("arrived_at"),
-                   "fmt", "line", "copies")
+    digest = F.unhex(F.sha2(F.concat_ws(":", "fmt", "line"), 256))
+    out = s.groupBy(digest.alias("digest")).agg(F.min(F.struct("arrived_at", "line_id")).alias("first"), F.count(F.lit(1)).alias("copies")).select(
+        "digest", "first.arrived_at", "first.line_id", "copies")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, out_path, batch_id)
 
     return start_batches(out, handle, checkpoint, "update", available_now, trigger_interval)
+
+
+def read_deduped(spark: SparkSession, out_path: str, landing_dir: str) -> DataFrame:
+    """The earliest copy of every distinct line and the number of its copies; texts come from the landed lines."""
+    first = read_latest(spark, out_path, ["digest"]).select("line_id", "copies")
+    lines = spark.read.schema(TRIP_FEED_SCHEMA).parquet(landing_dir)
+    return lines.join(first, "line_id").select("line_id", "arrived_at", "fmt", "line", "copies")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.sql import functions as F
+
 from frames import diff_rows, spark_rows
 from kpiflow.operators import feed as feed_ops
 from kpiflow.plans import catalog, tables
-from kpiflow.plans.feed_jobs import merge_feed_in_batches, read_merged_trips
+from kpiflow.plans.feed_jobs import merge_feed, read_merged_trips
 from kpiflow.plans.incremental import batch_months, run_daily_kpi_batches
 
 COLS = ["trip_date", "total_driver_pay", "total_passenger_fare", "trip_count", "driver_share_pct"]
@@ -38,8 +40,8 @@ def test_daily_table_resume_and_rerun(spark, sf0001, scratch):
 def test_keyed_merge_in_batches_equals_one_batch(spark, sf001, scratch):
     feed = tables.trip_feed(spark, sf001)
     path = fresh(scratch, "merge")
-    merge_feed_in_batches(spark, feed, path, "quarter", buckets=8)
-    merge_feed_in_batches(spark, feed.filter("arrived_at >= '2021-10-01'"), path, "quarter", buckets=8)
+    for quarter in (1, 3, 2, 4, 4):  # out of order, the last one twice
+        merge_feed(spark, feed.filter(F.quarter("arrived_at") == quarter), path, buckets=8)
     one = feed_ops.merge_output(feed_ops.upsert_feed(None, feed_ops.feed_records(feed)))
     assert not diff_rows(spark_rows(read_merged_trips(spark, path)), spark_rows(one))
 
@@ -47,7 +49,8 @@ def test_keyed_merge_in_batches_equals_one_batch(spark, sf001, scratch):
 def test_range_buckets_give_the_same_table(spark, sf0001, scratch):
     feed = tables.trip_feed(spark, sf0001)
     path = fresh(scratch, "merge_range")
-    merge_feed_in_batches(spark, feed, path, "quarter", range_width=1000)
+    for quarter in (1, 2, 3, 4):
+        merge_feed(spark, feed.filter(F.quarter("arrived_at") == quarter), path, range_width=1000)
     one = feed_ops.merge_output(feed_ops.upsert_feed(None, feed_ops.feed_records(feed)))
     assert not diff_rows(spark_rows(read_merged_trips(spark, path)), spark_rows(one))
 

@@ -99,8 +99,7 @@ def test_daily_pay_with_lateness(spark, sf001, streamed):
 
 
 def test_streaming_dedupe_equals_batch(spark, sf001, streamed):
-    got = streams.read_latest(spark, f"{streamed}/dedupe", ["fmt", "line"]).select(
-        "line_id", "arrived_at", "fmt", "line", "copies")
+    got = streams.read_deduped(spark, f"{streamed}/dedupe", f"{streamed}/landing/slice_*")
     assert not diff_rows(spark_rows(got), spark_rows(catalog.feed_dedupe_resent_lines(spark, sf001)))
 
 
