@@ -158,3 +158,23 @@ def zone_monthly_trips_yoy(valid: DataFrame) -> DataFrame:
                    prev_name="prev_year_trips", growth_name="growth_pct")
     return g.select("PULocationID", "pickup_month", "trips",
                     F.col("prev_year_trips").cast("bigint").alias("prev_year_trips"), "growth_pct")
+
+
+def fare_price_index(valid: DataFrame) -> DataFrame:
+    """Monthly fares with the mix of routes held constant: 100 in the first month, then chained.
+
+    Each month is compared with the one before over the routes that both have, weighted by the trips of the
+    earlier month. Trips count once; those without a usable fare or zone are left out.
+    """
+    trips = (valid.select("trip_id", "PULocationID", "DOLocationID", "base_passenger_fare", utc_month("pickup_datetime").alias("pickup_month"))
+             .filter("PULocationID IS NOT NULL AND DOLocationID IS NOT NULL AND NOT isnan(base_passenger_fare)").dropDuplicates(["trip_id"]))
+    routes = trips.groupBy("PULocationID", "DOLocationID", "pickup_month").agg(F.count("*").alias("n"), F.sum("base_passenger_fare").alias("fares"))
+    along = Window.partitionBy("PULocationID", "DOLocationID").orderBy("pickup_month")  # one row per route and month
+    routes = routes.withColumn("last", F.lag(F.struct("pickup_month", "n", "fares")).over(along))
+    months = routes.select("pickup_month").distinct().withColumn("month_before", F.lag("pickup_month").over(Window.orderBy("pickup_month")))
+    common = F.col("last.pickup_month") == F.col("month_before")
+    monthly = routes.join(F.broadcast(months), "pickup_month").groupBy("pickup_month").agg(
+        (F.sum("fares") / F.sum("n")).alias("mean_fare"), F.count_if(common).alias("common_routes"),
+        F.sum(F.when(common, F.col("last.n") * F.col("fares") / F.col("n"))).alias("now"), F.sum(F.when(common, F.col("last.fares"))).alias("then"))
+    step = F.when((F.col("now") > 0) & (F.col("then") > 0), F.log(F.col("now") / F.col("then"))).otherwise(0.0)
+    return monthly.select("pickup_month", "mean_fare", "common_routes", (100 * F.exp(F.sum(step).over(Window.orderBy("pickup_month")))).alias("price_index"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -138,3 +138,17 @@ def reject_reason_counts(df: DataFrame, checks=TRIP_CHECKS) -> DataFrame:
     wide = df.agg(*[F.count_if(chk.fails()).alias(f"c{i}") for i, chk in enumerate(checks)])
     pairs = ", ".join(f"'{chk.column}', c{i}" for i, chk in enumerate(checks))
     return wide.selectExpr(f"stack({len(checks)}, {pairs}) as (check, failing_rows)")
+
+
+def null_share_drift(rows: DataFrame, delivery: str = "batch_month", points: float = 5.0) -> DataFrame:
+    """Per delivery and column the share of nulls, that of the delivery before, and whether they differ too much.
+
+    ``alert`` is true for a change of more than ``points`` percentage points, up or down.
+    """
+    names = [c for c in rows.columns if c != delivery]
+    counts = rows.groupBy(delivery).agg(F.count(F.lit(1)).alias("row_count"), *[F.count_if(F.col(c).isNull()).alias(c) for c in names])
+    long = counts.unpivot([delivery, "row_count"], names, "column_name", "null_count").withColumn("null_pct", F.col("null_count") / F.col("row_count") * 100)
+    before = F.lag("null_pct").over(Window.partitionBy("column_name").orderBy(delivery))  # one row per delivery and column
+    alert = F.coalesce(F.abs(F.col("null_pct") - F.col("prev_null_pct")) > points, F.lit(False))
+    return long.withColumn("prev_null_pct", before).select(
+        delivery, "column_name", "row_count", "null_count", "null_pct", "prev_null_pct", alert.alias("alert"))

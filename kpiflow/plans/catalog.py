@@ -378,3 +378,13 @@ def free_drivers_per_request(spark: SparkSession, base: str) -> DataFrame:
 def demand_bursts_by_zone(spark: SparkSession, base: str) -> DataFrame:
     """Runs of requests in a zone with less than ten minutes between them."""
     return timeline.demand_bursts(_valid(spark, base))
+
+
+def delivery_column_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Sudden changes in the missing values of any column between monthly deliveries."""
+    return quality.null_share_drift(tables.trips(spark, base))
+
+
+def fare_price_index(spark: SparkSession, base: str) -> DataFrame:
+    """Fares from month to month with the mix of routes held constant."""
+    return growth.fare_price_index(_valid(spark, base))

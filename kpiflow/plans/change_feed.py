@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiflow.plans.partitions import finish_stopped_steps, in_partitions, replace_partitions
+from kpiflow.plans.partitions import finish_stopped_steps, in_partitions, replace_contents
 
 INSERT, DELETE = "insert", "delete"
 
@@ -40,11 +40,7 @@ def changes(old: DataFrame, new: DataFrame, part_col: str) -> DataFrame:
 
 
 def apply_changes(spark: SparkSession, feed: DataFrame, table_path: str, part_col: str) -> None:
-    """Makes the changes in the stored table, once; partitions without changes keep their files.
-
-    A partition that loses all rows keeps one file without any. Values of ``part_col`` must be usable as folder
-    names as they are, like dates and numbers.
-    """
+    """Makes the changes in the stored table, once; partitions without changes keep their files."""
     finish_stopped_steps(spark, table_path, part_col)
     columns = [c for c in feed.columns if c not in ("change", "copies")]
     touched = [r[0] for r in feed.select(part_col).distinct().collect()]  # one short value for each partition
@@ -53,10 +49,4 @@ def apply_changes(spark: SparkSession, feed: DataFrame, table_path: str, part_co
     counted = (stored.withColumn("__n", F.lit(1).cast("bigint")).unionByName(signed).groupBy(*columns).agg(F.sum("__n").alias("__n"))
                .filter("__n > 0"))
     rows = counted.withColumn("__n", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__n")))).drop("__n")
-    left = {r[0] for r in counted.select(part_col).distinct().collect()}
-    emptied = [v for v in touched if v not in left]
-    if left:
-        replace_partitions(rows, table_path, part_col)
-    for value in emptied:
-        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-        feed.select(columns).drop(part_col).limit(0).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{part_col}={name}")
+    replace_contents(rows, table_path, part_col, touched)

@@ -120,6 +120,19 @@ def replace_partitions(rows: DataFrame, table_path: str, part_col: str | None, b
     own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
 
 
+def replace_contents(rows: DataFrame, table_path: str, part_col: str | None, touched: list) -> None:
+    """Replaces the ``touched`` partitions by ``rows``; one that loses all its rows keeps a file without any.
+
+    Values of ``part_col`` must be usable as folder names as they are, like dates and numbers.
+    """
+    left = set(_partitions_of(rows, part_col)) if part_col else set(touched)
+    if left:
+        replace_partitions(rows, table_path, part_col, None if part_col else [])
+    for value in [v for v in touched if v not in left]:
+        name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        rows.drop(part_col).limit(0).write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{part_col}={name}")
+
+
 def with_stored_partitions(batch: DataFrame, table_path: str, part_col: str) -> DataFrame:
     """``batch`` and all rows that the table holds in the same partitions."""
     spark = batch.sparkSession

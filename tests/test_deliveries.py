@@ -16,9 +16,10 @@ from frames import diff_rows, spark_rows
 from kpiflow.operators.feed import FIELD_NAMES
 from kpiflow.operators.feed_extras import unknown_fields, with_extras
 from kpiflow.operators.quality import filter_valid_rows
-from kpiflow.plans import tables
+from kpiflow.plans import partitions, tables
 from kpiflow.plans.base_summaries import add_to_summaries, distinct_by_period
 from kpiflow.plans.change_feed import apply_changes, changed_partitions, changes
+from kpiflow.plans.erasure import erase_trips
 from kpiflow.plans.payouts import store_for_matching, unmatched_payouts
 from kpiflow.sources.schemas import TRIP_FEED_SCHEMA
 
@@ -110,3 +111,23 @@ def test_unknown_fields_equal_a_plain_walk(spark, work):
     stored = spark.read.parquet(work)
     assert stored.count() == len(lines) and set(FIELD_NAMES) < set(stored.columns)
     assert {(r.path, r.value_type): r.line_count for r in unknown_fields(stored).collect()} == dict(want)
+
+
+@pytest.mark.parametrize("part", ["batch_month", None])
+def test_erasure_survives_a_stop_and_later_rows(spark, sf0001, work, monkeypatch, part):
+    trips = tables.trips(spark, sf0001).withColumn("batch_month", F.trunc("batch_month", "quarter"))
+    first = trips.agg(F.min("batch_month")).first()[0]
+    asked = trips.filter((F.col("batch_month") == first) | (F.col("trip_id") % 500 == 0)).select("trip_id")  # a whole partition, and some
+    trips.filter("trip_id % 3 > 0").write.partitionBy(*([part] if part else [])).parquet(work)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(partitions, "_apply_step", stop)
+        erase_trips(spark, asked, work, part)
+    trips.filter("trip_id % 3 = 0").write.mode("append").partitionBy(*([part] if part else [])).parquet(work)
+    erase_trips(spark, asked, work, part)
+    back = spark.read.schema(trips.schema).parquet(work).select(trips.columns)
+    assert not diff_rows(spark_rows(back), spark_rows(trips.join(asked, "trip_id", "left_anti").select(trips.columns)))
+    assert erase_trips(spark, asked, work, part) == 0
