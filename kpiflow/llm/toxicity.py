@@ -68,6 +68,9 @@ TRANSITIONS, STATES = compose(TRANSDUCERS)
 #: Kinds of clauses whose strengths a document adds up, and their weights before any learning.
 KINDS = ("insult", "threat", "aimed", "negated", "reported")
 PRIOR = np.array([-3.0, 5.0, 4.0, 0.5, -1.0, -1.0])
+#: Learned weights stay between these: denying or reporting an insult always lowers a score.
+LEAST = np.array([-np.inf, 0, 0, 0, -np.inf, -np.inf])
+MOST = np.array([np.inf, np.inf, np.inf, np.inf, -0.5, -0.5])
 
 
 @dataclass
@@ -192,16 +195,8 @@ def _cover(documents: list[np.ndarray], terms: np.ndarray) -> np.ndarray:
     return np.array(sorted(chosen), np.int64)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
-                   label: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
-    """Learn from the documents that ``labels`` names (columns ``doc_id`` and ``label``, 0 or 1)."""
-    marked = labels.filter(F.col(label).isNotNull() & F.col(doc_id).isNotNull()).groupBy(doc_id).agg(F.max(label).cast("int").alias("toxic"))
-    share = sample / max(marked.count(), 1)
-    if share < 1:
-        marked = marked.filter(F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) < int(share * (1 << 30)))
-    # about ``sample`` rows of two numbers at most
-    rows = storage.stored(docs.select(doc_id, F.coalesce(text, F.lit("")).alias("text")).join(F.broadcast(marked), doc_id), "labelled")
-
+def _learn_terms(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the insulting terms in labelled documents, ascending, and their weights."""
     counted = (_count_terms(rows).filter((F.col("toxic") >= LEAST_TOXIC) & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("other"))))
                .toPandas().sort_values("term"))
     hashes = counted["term"].to_numpy(np.int64).view(np.uint64)
@@ -218,22 +213,42 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id"
 
     met = rows.filter("toxic = 1").select("text").mapInArrow(candidates, "terms binary").collect()  # part of the sample
     chosen = _cover([np.frombuffer(r[0], np.uint64) for r in met], hashes)
-    model = ToxicityModel(hashes[chosen], toxic[chosen] / (toxic[chosen] + other[chosen] + 6.0), PRIOR)
+    return hashes[chosen], toxic[chosen] / (toxic[chosen] + other[chosen] + 6.0)
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
+                   label: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
+    """Learn from the documents that ``labels`` names (columns ``doc_id`` and ``label``, 0 or 1)."""
+    marked = labels.filter(F.col(label).isNotNull() & F.col(doc_id).isNotNull()).groupBy(doc_id).agg(F.max(label).cast("int").alias("toxic"))
+    share = sample / max(marked.count(), 1)
+    if share < 1:
+        marked = marked.filter(F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) < int(share * (1 << 30)))
+    # about ``sample`` rows of two numbers at most
+    rows = storage.stored(docs.select(doc_id, F.coalesce(text, F.lit("")).alias("text")).join(F.broadcast(marked), doc_id), "labelled")
 
-    seen = score_toxicity(rows, model).select("toxic", "toxicity.strengths").toPandas()  # the sample, six numbers a row
-    if len(seen):
-        model.kinds = _fit(_features(np.stack(seen["strengths"].to_numpy())), seen["toxic"].to_numpy(float))
-    return model
+    # the weights of the kinds come from documents that did not choose the terms, as those flatter them
+    strengths, toxic = [np.zeros((0, len(KINDS)))], [np.zeros(0)]
+    for half in (0, 1):
+        own = F.pmod(F.xxhash64(F.lit("half"), doc_id), F.lit(2)) == half
+        seen = score_toxicity(rows.filter(own), ToxicityModel(*_learn_terms(rows.filter(~own)), PRIOR)).select(
+            "toxic", "toxicity.strengths").toPandas()  # the sample, six numbers a row
+        strengths += [np.stack(seen["strengths"].to_numpy())] if len(seen) else []
+        toxic.append(seen["toxic"].to_numpy(float))
+    features, toxic = _features(np.concatenate(strengths)), np.concatenate(toxic)
+    return ToxicityModel(*_learn_terms(rows), _fit(features, toxic) if len(toxic) else PRIOR)
 
 
 def _fit(features: np.ndarray, toxic: np.ndarray, pull: float = 0.1) -> np.ndarray:
-    """Logistic regression by Newton steps, drawn towards the weights set beforehand."""
+    """Logistic regression by Newton steps, drawn towards the weights set beforehand and kept within their bounds."""
     kinds = PRIOR.copy()
     for _ in range(30):
         p = _probability(features, kinds)
         slope = features.T @ (p - toxic) + pull * (kinds - PRIOR)
         curve = (features * (p * (1 - p))[:, None]).T @ features + pull * np.eye(len(kinds))
-        kinds = kinds - np.clip(np.linalg.solve(curve, slope), -2, 2)
+        free = ~((kinds <= LEAST) & (slope > 0) | (kinds >= MOST) & (slope < 0))
+        step = np.zeros(len(kinds))
+        step[free] = np.linalg.solve(curve[np.ix_(free, free)], slope[free])
+        kinds = np.clip(kinds - np.clip(step, -2, 2), LEAST, MOST)
     return kinds
 
 
