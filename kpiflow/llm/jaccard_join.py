@@ -2,10 +2,12 @@
 
 All shingles have one global order: rarest first, then by hash. Two sets that are similar enough
 share a shingle among the first few of each, so a document whose first shingles occur nowhere else
-has no partner and leaves at once. The remaining sets are joined in families, the groups connected
-by shared first shingles. A family's ordered sets form a prefix tree; a traversal carries the
-overlap with the probing set along shared beginnings and drops subtrees whose remaining lengths
-cannot reach the threshold.
+has no partner and leaves at once. The remaining sets form families, connected by shared first
+shingles. A family of copies is joined as a whole. A loose family, of texts that merely reuse passages,
+is joined shingle by shingle, so that only sets with the same passage meet.
+
+The ordered sets that meet form a prefix tree; a traversal carries the overlap with the probing set
+along shared beginnings and drops subtrees whose remaining lengths cannot reach the threshold.
 
 The result is one row per document, so the links inside large groups of near copies are followed but
 never listed. A text with fewer words than a shingle is one shingle; one without words (null, empty,
@@ -25,8 +27,10 @@ from pyspark.sql import functions as F
 from kpiflow.llm import blocks, storage, words
 from kpiflow.llm.components import components
 
-#: Sets of a family that one task takes at most; larger families are joined in pairs of such parts.
+#: Sets that one task joins at most; larger groups are joined in pairs of such parts.
 FAMILY_PART = 3000
+#: A family of up to this many sets is always joined as a whole.
+SMALL_FAMILY = 100
 
 
 def shingle_sets(column: pa.ChunkedArray, length: int) -> Iterator[np.ndarray]:
@@ -167,28 +171,33 @@ def _ordered_sets(rows: DataFrame, n: int, length: int, per_cent: int) -> DataFr
 
 
 def _first_items(sets: DataFrame, per_cent: int) -> DataFrame:
-    """The shared items among the first of each set, one per row."""
+    """The shared items among the first of each set, one per row, with their place and the item before (-1: none)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            item, owner = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            item, before, place, owner = ([np.zeros(0, np.int64)] for _ in range(4))
             for doc, size, alone, items in zip(*(batch.column(i).to_pylist() for i in range(4))):
                 first = size - -(-per_cent * size // 100) + 1 - alone
-                item.append(np.frombuffer(items, "<i8")[:first])
-                owner.append(np.full(len(item[-1]), doc))
-            yield pa.RecordBatch.from_pydict({"item": np.concatenate(item), "doc_id": np.concatenate(owner)})
-
-    return sets.select("doc_id", "n_shingles", "alone", "items").mapInArrow(run, "item bigint, doc_id bigint")
-
-
-def _family_links(sets: DataFrame, families: DataFrame, per_cent: int) -> DataFrame:
-    """Links that connect the similar sets of each family."""
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / FAMILY_PART).alias("parts"))
-    members = sets.join(families.withColumnRenamed("id", "doc_id"), "doc_id").join(sizes, "component")
+                own = np.frombuffer(items, "<i8")[:first]
+                item.append(own)
+                before.append(np.concatenate([[-1], own])[:len(own)])
+                place.append(np.arange(len(own)))
+                owner.append(np.full(len(own), doc))
+            yield pa.RecordBatch.from_pydict({"item": np.concatenate(item), "before": np.concatenate(before),
+                                              "place": np.concatenate(place), "doc_id": np.concatenate(owner)})
+
+    return sets.select("doc_id", "n_shingles", "alone", "items").mapInArrow(run, "item bigint, before bigint, place bigint, doc_id bigint")
+
+
+def _group_links(sets: DataFrame, groups: DataFrame, per_cent: int) -> DataFrame:
+    """Links that connect the similar sets of each group (``doc_id``, ``name``)."""
+    sizes = groups.groupBy("name").agg(F.count("*").alias("sets")).filter("sets > 1").select(
+        "name", F.ceil(F.col("sets") / FAMILY_PART).alias("parts"))
+    members = sets.join(groups, "doc_id").join(sizes, "name")
     part = F.pmod(F.xxhash64("doc_id"), "parts")
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
     members = members.withColumn("part", part).withColumn("other", other).select(
-        "component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "doc_id", "n_shingles", "items")
+        "name", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "doc_id", "n_shingles", "items")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
@@ -197,7 +206,53 @@ def _family_links(sets: DataFrame, families: DataFrame, per_cent: int) -> DataFr
         pairs = [(a, b) for a, b in found.items() if a != b]
         yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
 
-    return members.groupBy("component", "low", "high").applyInArrow(run, "a bigint, b bigint")
+    return members.groupBy("name", "low", "high").applyInArrow(run, "a bigint, b bigint")
+
+
+def _families(first: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members (``doc_id``, ``name``) of the families to join as a whole, and the first items of all others.
+
+    In a family of copies one item is among the first of at least half of the sets.
+    """
+    meeting = first.groupBy("item").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"), F.count("*").alias("sets")).filter("b != last")
+    members = components(first.join(meeting, "item").select(F.col("doc_id").alias("a"), "b").distinct()).select(
+        F.col("id").alias("doc_id"), F.col("component").alias("name"))
+    common = meeting.join(members.withColumnRenamed("doc_id", "b"), "b").groupBy("name").agg(F.max("sets").alias("sets"))
+    size = members.groupBy("name").agg(F.count("*").alias("size")).join(common, "name")
+    whole = (F.col("size") <= SMALL_FAMILY) | ((F.col("size") <= FAMILY_PART) & (2 * F.col("sets") >= F.col("size")))
+    judged = storage.stored(members.join(size.select("name", whole.alias("whole")), "name"), "families")
+    return judged.filter("whole").select("doc_id", "name"), first.join(judged.filter("NOT whole").select("doc_id"), "doc_id")
+
+
+def item_groups(loose: DataFrame) -> DataFrame:
+    """First items of which at least two sets have to meet; others add nothing.
+
+    Where all sets with an item have the same item before it, they meet at that one already. A passage
+    that many texts share thus brings them together once, not once for each of its shingles.
+    """
+    needed = loose.groupBy("item").agg(F.min("before").alias("least"), F.max("before").alias("most"), F.count("*").alias("sets")).filter(
+        "sets > 1 AND (least != most OR least = -1)")
+    return loose.join(needed.select("item"), "item", "left_semi")
+
+
+def _loose_links(sets: DataFrame, loose: DataFrame, per_cent: int) -> DataFrame | None:
+    """Links that connect the similar sets of loose families, or None where there are none.
+
+    Sets meet at their very first item, then at their first 8, 64 and so on. Items whose sets are
+    all connected by then are left out, so that large groups of copies meet few times.
+    """
+    groups, links, upto = storage.stored(item_groups(loose), "item-groups"), None, 1
+    while not groups.isEmpty():
+        meeting = groups.filter(F.col("place") < upto).select("doc_id", F.col("item").alias("name"))
+        found = storage.stored(_group_links(sets, meeting, per_cent), "loose-links")
+        links = found if links is None else links.unionByName(found)
+        linked = components(links).withColumnRenamed("id", "doc_id")
+        apart = groups.join(linked, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).groupBy("item").agg(
+            F.min("component").alias("least"), F.max("component").alias("most"), F.max("place").alias("last"))
+        waiting = apart.filter((F.col("least") != F.col("most")) & (F.col("last") >= upto)).select("item")
+        groups = storage.stored(groups.join(waiting, "item", "left_semi"), "item-groups")
+        upto *= 8
+    return links
 
 
 def join_similar(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = 4,
@@ -215,11 +270,11 @@ def join_similar(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     distinct = kept.join(leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     first = storage.stored(_first_items(distinct, per_cent), "first-items")
-    meeting = first.groupBy("item").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).filter("b != last")
-    families = components(first.join(meeting, "item").select(F.col("doc_id").alias("a"), "b").distinct())
-    linked = components(_family_links(distinct, families, per_cent))
+    whole, loose = _families(first)
+    links, more = _group_links(distinct, whole, per_cent), _loose_links(distinct, loose, per_cent)
+    linked = components(links if more is None else links.unionByName(more))
 
     leaders = leaders.join(linked, F.col("leader") == F.col("id"), "left").select(
         *same, F.coalesce("component", "leader").alias("component_id")).filter(F.col("n_shingles") > 0)
-    return sets.join(leaders, same, "left").select(
-        "doc_id", "n_shingles", F.coalesce(F.when(F.col("items").isNotNull(), F.col("component_id")), F.col("doc_id")).alias("component_id"))
+    return sets.select("doc_id", *same, F.col("items").isNotNull().alias("shares")).join(leaders, same, "left").select(
+        "doc_id", "n_shingles", F.coalesce(F.when(F.col("shares"), F.col("component_id")), F.col("doc_id")).alias("component_id"))
