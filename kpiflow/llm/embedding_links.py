@@ -7,7 +7,11 @@ trying each. Vectors are compared, in double precision, with those that share a
 
 The number of filters grows with the number of vectors, so that a filter's load stays the same, and each
 vector exceeds about ``EXPECTED`` of them in each of ``CODES`` independent codes. A filter with many vectors
-is compared in parts. The tests measure the share of links found.
+is compared in parts.
+
+Two vectors near the threshold may share no filter. So all vectors are also in one last filter, in large
+parts, where only pairs that met in no other filter are counted. No link is left out; the price is one
+matrix product over all pairs, spread over the tasks.
 
 Vectors that are null, empty, zero, or hold null or non-finite components link with nothing. Equal
 vectors are compared once and count as links of each other.
@@ -33,6 +37,12 @@ PARTS, CODES = 3, 2
 MARGIN = 0.3
 #: Vectors of a filter that one task compares with as many others at most.
 SIDE = 2000
+#: The last filter, which holds all vectors, and the numbers in the vectors of one of its parts.
+EVERY, NUMBERS = 1 << 62, 1 << 22
+#: Parts of the last filter at least, so that several tasks share it.
+LEAST_PARTS = 8
+#: Cosines computed at a time.
+COSINES = 1 << 23
 #: Found pairs whose filter lists are compared at a time.
 PAIRS = 50_000
 
@@ -73,12 +83,14 @@ class ProductCode:
 
 
 def _unit(column: pa.Array) -> np.ndarray:
-    rows = np.stack([np.asarray(v, np.float64) for v in column.to_pylist()])
+    """Unit vectors of equally long lists without nulls."""
+    rows = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def _in_filters(distinct: DataFrame, codes: list[ProductCode]) -> DataFrame:
-    """Each vector once for every filter it exceeds, with all of these filters."""
+    """Each vector once for every filter it exceeds, with all of these filters, and once for the last filter."""
+    every = [EVERY] if codes[0].words > 1 else []  # a code of one word has all vectors in one filter already
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,8 +98,9 @@ def _in_filters(distinct: DataFrame, codes: list[ProductCode]) -> DataFrame:
                 part = batch.slice(low, 1000)
                 vectors = _unit(part.column(1))
                 found = [code.decode(vectors) for code in codes]
-                at = np.concatenate([a for a, _ in found])
-                name = np.concatenate([n * len(codes) + i for i, (_, n) in enumerate(found)])
+                everyone = np.arange(part.num_rows)
+                at = np.concatenate([a for a, _ in found] + [everyone for _ in every])
+                name = np.concatenate([n * len(codes) + i for i, (_, n) in enumerate(found)] + [np.full(part.num_rows, e) for e in every])
                 order = np.argsort(at, kind="stable")
                 at, name = at[order], name[order]
                 lists = np.split(name, np.searchsorted(at, np.arange(1, part.num_rows)))
@@ -123,21 +136,22 @@ def _compare(rows: DataFrame, cosine: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches).combine_chunks().sort_by("side")
-        own = table["filter"][0].as_py()
+        own, low_side, high_side = (table[c][0].as_py() for c in ("filter", "low", "high"))
         names, copies, side = (table[c].to_numpy() for c in ("vec_id", "copies", "side"))
-        vectors = _unit(table["embedding"])
+        vectors = _unit(table["embedding"].combine_chunks())
         lists = [np.frombuffer(x, "<i8") for x in table["filters"].to_pylist()]
         earlier = [x[x < own] for x in lists]
-        # rows of the first side meet those of the second; a filter in one part meets itself
-        half = int(np.searchsorted(side, side[-1]))
-        first, second = (slice(0, half), slice(half, None)) if half else (slice(None), slice(None))
+        # rows of the first side meet those of the second; one side alone meets itself
+        two = low_side != high_side
+        start = int(np.searchsorted(side, high_side)) if two else 0
+        end = start if two else len(names)
         links = np.zeros(len(names), np.int64)
         least = names.copy()
-        start = second.start or 0
-        for low in range(first.start or 0, half or len(names), 500):
-            high = min(low + 500, half or len(names))
-            near = vectors[low:high] @ vectors[second].T >= cosine
-            if not half:
+        step = max(COSINES // len(names), 1)
+        for low in range(0, end, step):
+            high = min(low + step, end)
+            near = vectors[low:high] @ vectors[start:].T >= cosine
+            if not two:
                 near[np.arange(high - low), np.arange(low, high)] = False
             a, b = np.nonzero(near)
             a, b = a + low, b + start
@@ -146,7 +160,7 @@ def _compare(rows: DataFrame, cosine: float) -> DataFrame:
             first_met = _without_common(earlier, a, b)
             a, b = a[first_met], b[first_met]
             np.add.at(links, a, copies[b])
-            if half:
+            if two:
                 np.add.at(links, b, copies[a])
         kept = (links > 0) | (least != names)
         yield pa.RecordBatch.from_pydict({"vec_id": names[kept], "links": links[kept], "least": least[kept]})
@@ -168,7 +182,8 @@ def link_embeddings(vectors: DataFrame, *, vec_id: str = "vec_id", embedding: st
     for length, n in distinct.groupBy(F.size("embedding")).count().collect():
         codes = [ProductCode(length, n, seed) for seed in range(CODES if n > 5 * LOAD else 1)]
         placed = storage.stored(_in_filters(distinct.filter(F.size("embedding") == length), codes), "filters")
-        full = placed.groupBy("filter").count().filter(F.col("count") > SIDE).select("filter", F.ceil(F.col("count") / SIDE).alias("parts"))
+        parts = F.when(F.col("filter") == EVERY, F.greatest(F.ceil(F.col("count") * length / NUMBERS), F.lit(LEAST_PARTS))).otherwise(F.ceil(F.col("count") / SIDE))
+        full = placed.groupBy("filter").count().select("filter", parts.alias("parts")).filter("parts > 1")
         parts = F.coalesce("parts", F.lit(1).cast("bigint"))
         own = F.pmod(F.xxhash64("vec_id"), parts)
         placed = placed.join(full, "filter", "left").withColumn("side", own).withColumn(

@@ -32,6 +32,21 @@ def test_links_match_all_pairs(spark, monkeypatch, side):
         assert (got[i].n_links, got[i].component_id) == (0, i)
 
 
+def test_no_link_is_left_out(spark, monkeypatch):
+    """Pairs just above the threshold are found even when hardly any of them share a filter."""
+    monkeypatch.setattr(embedding_links, "EXPECTED", 1)
+    monkeypatch.setattr(embedding_links, "CODES", 1)
+    draw = np.random.default_rng(3)
+    centres = draw.standard_normal((2200, 24))
+    vectors = np.concatenate([centres, centres[:800] + 0.3 * draw.standard_normal((800, 24))]).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = {r.vec_id: r.n_links for r in link_embeddings(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).collect()}
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.95).sum(1) - 1
+    assert want.sum() > 500
+    assert [got[i] for i in range(len(vectors))] == want.tolist()
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a bigint, b bigint")).collect()))
