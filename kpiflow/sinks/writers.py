@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from fnmatch import fnmatchcase
 from urllib.parse import urlparse
 
@@ -102,6 +103,7 @@ class SinkSpec:
     options: Mapping[str, str] = field(default_factory=dict)
     dynamic_partitions: bool = True
     shuffle_to_cap: bool = False
+    staged: bool = False
 
     @classmethod
     def from_mapping(cls, m: Mapping) -> SinkSpec:
@@ -114,7 +116,7 @@ class SinkSpec:
                    max_files=int(m.get("coalesceNum", m.get("max_files", 1)) or 0),
                    partition_by=tuple(m.get("partitionBy", m.get("partition_by", ())) or ()),
                    options={str(k): str(v) for k, v in (m.get("options") or {}).items()},
-                   shuffle_to_cap=bool(m.get("repartition", False)))
+                   shuffle_to_cap=bool(m.get("repartition", False)), staged=bool(m.get("staged", False)))
 
 
 def write_table(df: DataFrame, spec: SinkSpec, sources: Iterable[str] = ()) -> None:
@@ -124,9 +126,21 @@ def write_table(df: DataFrame, spec: SinkSpec, sources: Iterable[str] = ()) -> N
     ``df`` are replaced (dynamic partition overwrite) unless ``dynamic_partitions``
     is off. ``shuffle_to_cap`` (``"repartition": true`` in a description) caps the
     file count with a shuffle, so a large output keeps its upstream parallelism.
+    ``staged`` (``"staged": true``) first stores the rows beside the target, as compressed
+    Parquet by as many tasks as they come from. The few tasks that write the capped files
+    then read only that, not their share of a bulky source such as delimited text.
     """
     mode = normalize_mode(spec.mode)
     guard_overwrite(spec.path, sources, mode)
+    if spec.staged and spec.max_files > 0:
+        spark, folder = df.sparkSession, f"{spec.path.rstrip('/')}_staged-{uuid.uuid4().hex}"
+        own = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        try:
+            df.write.option("compression", "zstd").parquet(folder)
+            write_table(spark.read.schema(df.schema).parquet(folder), replace(spec, staged=False), sources)
+        finally:
+            own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+        return
     out = cap_files(df, spec.max_files, shuffle=spec.shuffle_to_cap)
     w = out.write.format(spec.format).mode(mode).options(**dict(spec.options))
     if spec.partition_by:

@@ -231,3 +231,14 @@ def test_parquet_reader_options_pass_through(spark, work):
     assert {"id", "x", "y", "part"} <= set(merged.columns)
     plain = read_source(spark, SourceSpec(f"{work}/m", "PARQUET", {"mergeSchema": "false"}))
     assert not {"x", "y"} <= set(plain.columns)
+
+
+def test_staged_write_keeps_rows_and_cap(spark, scratch):
+    path = os.path.join(scratch, "staged", uuid.uuid4().hex)
+    rows = spark.range(0, 1000, 1, 12).selectExpr("id", "IF(id % 3 = 0, NULL, concat(' ', id)) AS text")
+    write_table(rows, SinkSpec.from_mapping({"path": f"{path}/out", "coalesceNum": 2, "staged": True}))
+    back = spark.read.parquet(f"{path}/out")
+    assert len(back.inputFiles()) <= 2
+    assert {tuple(r) for r in back.collect()} == {tuple(r) for r in rows.collect()}
+    assert back.count() == 1000
+    assert os.listdir(path) == ["out"]
