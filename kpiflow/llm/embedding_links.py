@@ -186,7 +186,8 @@ def link_embeddings(vectors: DataFrame, *, vec_id: str = "vec_id", embedding: st
         full = placed.groupBy("filter").count().select("filter", parts.alias("parts")).filter("parts > 1")
         parts = F.coalesce("parts", F.lit(1).cast("bigint"))
         own = F.pmod(F.xxhash64("vec_id"), parts)
-        placed = placed.join(full, "filter", "left").withColumn("side", own).withColumn(
+        # broadcast, so that the parts of a filter are dealt to different tasks
+        placed = placed.join(F.broadcast(full), "filter", "left").withColumn("side", own).withColumn(
             "other", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))).select(
             "*", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")).drop("parts", "other")
         compared = _compare(placed, cosine)
