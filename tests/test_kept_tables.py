@@ -96,6 +96,19 @@ def test_master_table_does_not_depend_on_deliveries(spark, data_dir, work, folde
     assert not diff_rows(once, spark_rows(spark.read.parquet(f"{work}/split")))
 
 
+def test_a_delivery_run_again_leaves_the_files_of_the_master_table(spark, sf0001, work):
+    trips, zones = tables.trips(spark, sf0001), tables.zones(spark, sf0001)
+    late = trips.filter("batch_month >= DATE '2021-10-01'")
+    add_delivery(trips, zones, work)
+    files = set(spark.read.parquet(work).inputFiles())
+    add_delivery(late, zones, work)
+    assert set(spark.read.parquet(work).inputFiles()) == files
+    add_delivery(late.withColumn("trip_id", -F.col("trip_id") - 1), zones, work)
+    ids = [r[0] for r in spark.read.parquet(work).select("trip_id").collect()]
+    valid = filter_valid_rows(late).select("trip_id").distinct().count()
+    assert len(ids) == len(set(ids)) and sum(i < 0 for i in ids) == valid > 0
+
+
 @pytest.mark.parametrize("run", [None, "007"])
 def test_replay_moves_each_row_once(spark, sf0001, work, monkeypatch, run):
     trips = tables.trips(spark, sf0001)
