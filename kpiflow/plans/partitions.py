@@ -138,7 +138,8 @@ def with_stored_partitions(batch: DataFrame, table_path: str, part_col: str) ->
     spark = batch.sparkSession
     if not path_exists(spark, table_path):
         return batch
-    touched = batch.select(F.col(part_col).alias("__part")).distinct()
+    # one short value per partition; without the broadcast, a large table would be shuffled whole
+    touched = F.broadcast(batch.select(F.col(part_col).alias("__part")).distinct())
     kind = batch.schema[part_col].dataType
     stored = spark.read.parquet(table_path).withColumn(part_col, F.col(part_col).cast(kind))
     return stored.join(touched, F.col(part_col).eqNullSafe(F.col("__part")), "left_semi").select(*batch.columns).unionByName(batch)

@@ -76,6 +76,20 @@ def test_a_delivery_keeps_the_stored_rows_without_a_partition(spark, work):
     assert sorted(r.id for r in spark.read.parquet(work).collect()) == [0, 1, 2, 3]
 
 
+def test_stored_partitions_are_found_without_shuffling_the_table(spark, work):
+    rows = spark.range(40).withColumn("part", F.col("id") % 4)
+    rows.write.partitionBy("part").parquet(work)
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, "-1")  # as for a large delivery
+    try:
+        found = partitions.with_stored_partitions(rows.filter("id IN (1, 6)"), work, "part")
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert found.count() == 22
+    finally:
+        spark.conf.set(size, usual)
+
+
 def test_large_partitions_keep_as_many_files_as_their_bytes_need(spark, work):
     spark.range(4000).withColumn("part", F.lit(1)).repartition(12).write.partitionBy("part").parquet(work)
     size = partitions.partition_files(spark, work, "part").first().bytes
