@@ -16,6 +16,8 @@ Line rules:
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,8 +31,10 @@ _TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in FIELD_NAM
 _CSV_DDL = ", ".join(f"`{n}` STRING" for n in FIELD_NAMES)
 # A UTC time: date, blank or T, time, optional fraction (microseconds kept), optional Z.
 _TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):([0-5]\d(?:\.\d+)?)Z?$"
-# The seconds of an accepted time, with at most six fraction digits.
-_SECONDS_PATTERN = r"^.{17}(\d{2}(?:\.\d{1,6})?)"
+# What may follow the digits of an accepted time: its Z, and the line end that $ lets pass.
+_TIME_END = "Z\r\n\u0085\u2028\u2029"
+# What \s matches.
+_BLANKS = " \t\n\x0b\f\r"
 # A double-quoted CSV field, with "" as an escaped quote inside it. Written as an
 # unrolled loop (no alternation under a repetition) so long fields cannot exhaust the regex stack.
 _QUOTED_FIELD = r'"[^"]*(?:""[^"]*)*"'
@@ -45,17 +49,10 @@ REASON_BAD_VALUE = "bad_value"
 def parse_utc_time(text: Column) -> Column:
     """UTC timestamp from the accepted layouts; NULL for anything else (never raises).
 
-    One regular expression validates the layout; the parts are then fixed-position
-    substrings, and only the seconds with their fraction need a second match.
+    One regular expression validates the layout; the first 26 characters hold the time up to its microseconds.
     """
-    ok = text.rlike(_TIME_PATTERN)
-
-    def part(pos: int, n: int) -> Column:
-        return F.substring(text, pos, n).try_cast("int")
-
-    secs = F.regexp_extract(text, _SECONDS_PATTERN, 1).try_cast("decimal(8,6)")
-    ts = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), secs, F.lit("UTC"))
-    return F.when(ok, ts)
+    digits = F.rtrim(F.substring(text, 1, 26), F.lit(_TIME_END))
+    return F.when(text.rlike(_TIME_PATTERN), F.concat(digits, F.lit("Z")).try_cast("timestamp"))
 
 
 def _to_double(text: Column) -> Column:
@@ -80,11 +77,13 @@ def _convert(text: Column, dtype: T.DataType) -> Column:
     raise TypeError(f"no conversion for {dtype}")
 
 
-def parse_feed(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
+def parse_feed(feed: DataFrame, keep_raw: bool = False, fields: Collection[str] | None = None) -> DataFrame:
     """One row per feed line: ``line_id``, ``parse_ok``, the 13 typed fields and ``bad_value``.
 
     ``bad_value`` is true when a parsed line has a present, non-empty value that
     does not convert to its type. With ``keep_raw`` the input columns stay too.
+    A job that needs only a few ``fields`` names them: the others are not converted and
+    left out, as is ``bad_value``, which depends on all of them.
 
     The work is split into successive projections so that each parser runs once
     per line (only the parser of the line's format), each field is converted
@@ -95,6 +94,8 @@ def parse_feed(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
     fmt, line = F.col("fmt"), F.col("line")
     is_json, is_csv = fmt == F.lit("json"), fmt == F.lit("csv")
     keep = list(feed.columns) if keep_raw else ["line_id"]
+    wanted = [f for f in FEED_FIELDS.fields if fields is None or f.name in fields]
+    names = [f.name for f in wanted]
     parsed = feed.select(
         *feed.columns,
         F.when(is_json, F.from_json(line, _TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT,
@@ -103,7 +104,7 @@ def parse_feed(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
         F.when(is_csv, F.regexp_replace(line, _QUOTED_FIELD, "")).alias("_u"),
         # the JSON parser stops at the end of the first object; inside an array, more text is an error
         F.when(is_json, F.json_array_length(F.concat(F.lit("["), line, F.lit("]")))).alias("_o"),
-        F.when(is_json, F.regexp_replace(line, r"^\s+|\s+$", "")).alias("_t"),
+        F.when(is_json, F.trim(line, F.lit(_BLANKS))).alias("_t"),
     )
     json_ok = (F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
                & (F.col("_o") == 1) & F.col("_t").startswith("{") & F.col("_t").endswith("}"))
@@ -113,18 +114,18 @@ def parse_feed(feed: DataFrame, keep_raw: bool = False) -> DataFrame:
     texts = parsed.select(
         *feed.columns, ok.alias("parse_ok"),
         *[F.coalesce(F.col(f"_j.{n}"), F.when(F.col(f"_c.{n}") != F.lit(""), F.col(f"_c.{n}"))).alias(f"_t_{n}")
-          for n in FIELD_NAMES])
+          for n in names])
     typed = texts.select(
-        *feed.columns, "parse_ok", *[f"_t_{n}" for n in FIELD_NAMES],
+        *feed.columns, "parse_ok", *[f"_t_{n}" for n in names],
         *[F.when(F.col("parse_ok"), _convert(F.col(f"_t_{f.name}"), f.dataType)).cast(f.dataType).alias(f.name)
-          for f in FEED_FIELDS.fields])
+          for f in wanted])
     bad = F.lit(False)
-    for f in FEED_FIELDS.fields:
+    for f in wanted:
         if not isinstance(f.dataType, T.StringType):
             txt = F.col(f"_t_{f.name}")
             bad = bad | (txt.isNotNull() & (txt != F.lit("")) & F.col(f.name).isNull())
-    record = F.struct(F.col("parse_ok"), *[F.col(n) for n in FIELD_NAMES],
-                      (F.col("parse_ok") & F.coalesce(bad, F.lit(False))).alias("bad_value"))
+    marks = [(F.col("parse_ok") & F.coalesce(bad, F.lit(False))).alias("bad_value")] if fields is None else []
+    record = F.struct(F.col("parse_ok"), *[F.col(n) for n in names], *marks)
     # A one-element inline is a generator: later filters on the parsed fields stay
     # above it instead of being pushed below, where they would repeat the parse.
     return typed.select(*keep, F.inline(F.array(record)))

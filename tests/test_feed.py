@@ -11,10 +11,11 @@ from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from frames import diff_rows, spark_rows
 from kpiflow.operators import feed as feed_ops
-from kpiflow.plans import catalog
+from kpiflow.plans import catalog, tables
 
 FIELDS = [("trip_id", "long"), ("hvfhs_license_num", "str"), ("request_datetime", "ts"),
           ("pickup_datetime", "ts"), ("dropoff_datetime", "ts"), ("PULocationID", "long"),
@@ -129,3 +130,20 @@ def test_merge_is_batch_invariant(spark, sf001):
     second = feed_ops.upsert_feed(first, recs.filter(recs.arrived_at >= cut))
     again = feed_ops.upsert_feed(second, recs.filter(recs.arrived_at >= cut))
     assert not diff_rows(spark_rows(feed_ops.merge_output(again)), spark_rows(one))
+
+
+def test_times_with_odd_ends(spark):
+    # Made-up times: whatever follows the microseconds doesn't change them.
+    good = {"2021-03-14 02:30:00": 0, "2021-03-14T02:30:00Z": 0, "2021-03-14 02:30:00.5Z": 500000, "2021-03-14 02:30:00.1234567": 123456,
+            "2021-03-14T02:30:00.1234567891Z": 123456, "2021-03-14 02:30:00Z\n": 0}
+    bad = ["2021-03-14 24:00:00", "2021-03-14 02:30:60", "2021-03-14 02:30:00.", "2021-03-14 02:30:00+01:00", "2021-03-14 02:30:00 ", "2021-03-14", ""]
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad]], "t string").select("t", feed_ops.parse_utc_time(F.col("t")).alias("time"))
+    want = {t: datetime(2021, 3, 14, 2, 30, 0, micros) for t, micros in good.items()} | dict.fromkeys(bad)
+    assert {r.t: r.time for r in rows.collect()} == want
+
+
+def test_named_fields_are_those_of_the_whole_line(spark, sf001):
+    feed = tables.trip_feed(spark, sf001)
+    few = feed_ops.parse_feed(feed, fields=["trip_miles", "PULocationID"])
+    assert few.columns == ["line_id", "parse_ok", "PULocationID", "trip_miles"]
+    assert not diff_rows(spark_rows(few), spark_rows(feed_ops.parse_feed(feed).select(few.columns)))
