@@ -28,10 +28,12 @@ from pyspark.sql.streaming import StreamingQuery
 from kpiflow.functions.expressions import ratio_percent, utc_date
 from kpiflow.operators.enrich import fits_broadcast
 from kpiflow.operators.feed import FIELD_NAMES, parse_feed, quarantine_reason
-from kpiflow.operators.quality import all_pass, is_rejected, is_valid
+from kpiflow.operators.quality import TRIP_CHECKS, all_pass, is_rejected, is_valid
 from kpiflow.sources.schemas import TRIP_FEED_SCHEMA
 
 BATCH_COL = "batch_id"
+#: The fields that the trip checks read.
+CHECKED = tuple(c.column for c in TRIP_CHECKS)
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -101,8 +103,9 @@ def ingest_feed(spark: SparkSession, landing_dir: str, trips_path: str, dead_let
     return start_batches(staged, handle, checkpoint, "append", available_now, trigger_interval)
 
 
-def valid_lines(stream: DataFrame) -> DataFrame:
-    p = parse_feed(stream, keep_raw=True)
+def valid_lines(stream: DataFrame, *fields: str) -> DataFrame:
+    """Lines of valid trips, with the named fields and those that the checks read."""
+    p = parse_feed(stream, keep_raw=True, fields={*CHECKED, *fields})
     return p.filter(F.col("parse_ok") & all_pass())
 
 
@@ -110,7 +113,7 @@ def zone_trip_counts(spark: SparkSession, landing_dir: str, zones: DataFrame, ou
                      max_files_per_trigger: int | None = None, available_now: bool = True,
                 trigger_interval: str | None = None) -> StreamingQuery:
     """Running valid trips per pickup (Borough, Zone); the lookup is a static, size-checked broadcast."""
-    v = valid_lines(feed_stream(spark, landing_dir, max_files_per_trigger))
+    v = valid_lines(feed_stream(spark, landing_dir, max_files_per_trigger), "PULocationID")
     z = zones.select("LocationID", "Borough", "Zone")
     right = F.broadcast(z) if fits_broadcast(z) else z
     joined = v.join(right, v["PULocationID"] == right["LocationID"], "left")
@@ -163,7 +166,7 @@ def daily_pay_with_lateness(spark: SparkSession, landing_dir: str, out_path: str
     ``lateness_days``. That rule alone decides the result: the state is one row of
     sums per day, so no watermark is needed that a wrong pickup time could push ahead.
     """
-    v = valid_lines(feed_stream(spark, landing_dir, max_files_per_trigger))
+    v = valid_lines(feed_stream(spark, landing_dir, max_files_per_trigger), "pickup_datetime", "driver_pay")
     kept = v.filter(F.col("arrived_at") < late_cutoff(F.col("pickup_datetime"), lateness_days))
     agg = (kept.groupBy(F.window("pickup_datetime", "1 day"))
            .agg(F.sum("driver_pay").alias("total_driver_pay"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from frames import diff_rows, spark_rows
 from kpiflow.functions.expressions import ratio_percent
+from kpiflow.operators import feed
 from kpiflow.operators.enrich import join_dimension
 from kpiflow.operators.feed import parse_feed
 from kpiflow.operators.quality import all_pass, is_rejected
@@ -114,3 +115,15 @@ def test_continuous_trigger(spark, sf0001, scratch):
         q.stop()
     got = streams.read_batches(spark, f"{work}/trips")
     assert not diff_rows(spark_rows(got), spark_rows(catalog.valid_feed_trips(spark, sf0001)))
+
+
+def _fail(text):
+    raise AssertionError("a time was converted that the job doesn't need")
+
+
+def test_zone_counts_convert_no_times(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(feed, "parse_utc_time", _fail)
+    work = os.path.join(scratch, "streams", uuid.uuid4().hex)
+    land(spark, sf001, f"{work}/landing", 0, 1)
+    streams.zone_trip_counts(spark, f"{work}/landing/slice_*", tables.zones(spark, sf001), f"{work}/out", f"{work}/ck").awaitTermination()
+    assert not spark.read.parquet(f"{work}/out").isEmpty()
