@@ -96,7 +96,7 @@ def silent_zone_alerts(spark: SparkSession, landing_dir: str, out_path: str, che
         write_batch_partition(silent.select("PULocationID", F.timestamp_micros("last").alias("last_line_at"), F.timestamp_micros(due).alias("alert_at")), out_path, batch_id)
         _remember(seen.groupBy("PULocationID").agg(F.max("last").alias("last")), out_path, batch_id)
 
-    parsed = parse_feed(feed_stream(spark, landing_dir, max_files_per_trigger), keep_raw=True)
+    parsed = parse_feed(feed_stream(spark, landing_dir, max_files_per_trigger), keep_raw=True, fields=["PULocationID"])
     return start_batches(parsed.select("arrived_at", "PULocationID"), handle, checkpoint, "append", available_now, trigger_interval)
 
 

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from kpiflow.operators import feed
 from kpiflow.streaming import feed_watch
 from kpiflow.streaming.feed_stream import read_batches
 
@@ -77,3 +78,14 @@ def test_a_quiet_feed_gives_no_rows(spark, work):
     rows = [(0, START, "csv", "a")]
     assert run(spark, feed_watch.resend_delays, feed_watch.read_resend_delays, rows, [], f"{work}/a") == []
     assert run(spark, feed_watch.silent_zone_alerts, feed_watch.read_silent_zone_alerts, rows, [], f"{work}/b") == []
+
+
+def test_silence_needs_no_trip_times(spark, work, monkeypatch):
+    def fail(text):
+        raise AssertionError("a time was converted that the job doesn't need")
+
+    monkeypatch.setattr(feed, "parse_utc_time", fail)
+    # made-up lines: zone 1 falls silent, zone 2 sends again ten days later
+    rows = [(i, START + timedelta(days=d), "json", f'{{"PULocationID": {zone}}}') for i, (d, zone) in enumerate([(0, 1), (1, 2), (11, 2)])]
+    found = run(spark, feed_watch.silent_zone_alerts, feed_watch.read_silent_zone_alerts, rows, [], work)
+    assert [r[0] for r in found] == [1, 2]
