@@ -134,7 +134,7 @@ def hourly_reject_rate(spark: SparkSession, landing_dir: str, out_path: str, che
     The state is one row of counts per hour, small enough to keep for good, so a
     line counts however late its file lands.
     """
-    p = parse_feed(feed_stream(spark, landing_dir, max_files_per_trigger), keep_raw=True)
+    p = parse_feed(feed_stream(spark, landing_dir, max_files_per_trigger), keep_raw=True, fields=CHECKED)
     agg = (p.groupBy(F.window("arrived_at", "1 hour"))
            .agg(F.count(F.lit(1)).alias("total_lines"),
                 F.count_if(~F.col("parse_ok")).alias("malformed_lines"),

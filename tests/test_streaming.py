@@ -127,3 +127,11 @@ def test_zone_counts_convert_no_times(spark, sf001, scratch, monkeypatch):
     land(spark, sf001, f"{work}/landing", 0, 1)
     streams.zone_trip_counts(spark, f"{work}/landing/slice_*", tables.zones(spark, sf001), f"{work}/out", f"{work}/ck").awaitTermination()
     assert not spark.read.parquet(f"{work}/out").isEmpty()
+
+
+def test_hourly_reject_rate_converts_no_times(spark, sf001, scratch, monkeypatch):
+    monkeypatch.setattr(feed, "parse_utc_time", _fail)
+    work = os.path.join(scratch, "streams", uuid.uuid4().hex)
+    land(spark, sf001, f"{work}/landing", 0, 1)
+    streams.hourly_reject_rate(spark, f"{work}/landing/slice_*", f"{work}/out", f"{work}/ck").awaitTermination()
+    assert not spark.read.parquet(f"{work}/out").isEmpty()
